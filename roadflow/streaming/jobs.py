@@ -28,7 +28,7 @@ def land_reading_stream(spark: SparkSession, source: str, out_dir: str, max_file
     _prepare(spark)
     raw = f"{out_dir}/raw"
     run_to_end(landing.land_lines(line_stream(spark, source, max_files), raw, f"{out_dir}/_checkpoints/landing"))
-    return landing.read_landed(spark, raw)
+    return landing.read_landed(spark, raw).select("source_file", "line_no", "record_seq", "landed_at", "line")
 
 
 def stream_parsed_readings(spark: SparkSession, source: str, out_dir: str, max_files: int = 1) -> DataFrame:
