@@ -20,9 +20,14 @@ SUM_SCALE = 1_000_000_000
 
 
 def scaled(value: str | Column, scale: int) -> Column:
-    """``value * scale`` rounded to a whole number, as bigint."""
+    """``value * scale`` rounded half up to a whole number, as bigint.
+
+    ``floor(x + 0.5)`` rather than ``round``: the same result for values
+    that carry at most the scale's decimals, without a decimal conversion
+    per row.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.round(v * F.lit(scale)).cast("long")
+    return F.floor(v * F.lit(scale) + F.lit(0.5)).cast("long")
 
 
 def exact_mean(total: str | Column, count: str | Column, scale: int) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # Accepted event-time text: date, a space, time, and an optional fraction of
 # one to six digits.  Anything else (other orders, words, empty) is no time.
 EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -20,15 +19,14 @@ def _col(c: str | Column) -> Column:
 def parse_event_time(text: str | Column) -> Column:
     """UTC timestamp of an event-time text, or null when the text is not a valid time.
 
-    The shape check rejects look-alikes that a lenient cast would accept;
-    the strict parser then rejects impossible dates (30 February, hour 25).
-    Never fails, so one bad row cannot stop a job.
+    The shape check rejects look-alikes that a lenient cast would accept
+    (a bare date, a ``T`` separator, a zone suffix, seven fraction digits);
+    the cast then rejects impossible dates and times (30 February, hour 25)
+    and reads ``.5`` as half a second.  Never fails, so one bad row cannot
+    stop a job, and it stays a native expression inside generated code.
     """
     text = _col(text)
-    return F.when(
-        text.rlike(EVENT_TIME_SHAPE),
-        F.try_to_timestamp(text, F.lit(EVENT_TIME_PATTERN)),
-    )
+    return F.when(text.rlike(EVENT_TIME_SHAPE), text.try_cast("timestamp"))
 
 
 def floor_time(ts: str | Column, seconds: int) -> Column:
