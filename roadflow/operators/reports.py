@@ -79,6 +79,11 @@ def critical_zone_counts(kpis: DataFrame, flag: str = "CRITICAL", k: int = 10) -
     )
 
 
+def flagged_windows(kpis: DataFrame, flag: str = "CRITICAL") -> DataFrame:
+    """KPI rows whose flag equals ``flag`` exactly (all seven columns)."""
+    return kpis.where(F.col("critical_flag") == F.lit(flag))
+
+
 def critical_share_by_zone_day(kpis: DataFrame) -> DataFrame:
     """Per zone and UTC day of ``window_start``: windows, critical windows and their share."""
     return (

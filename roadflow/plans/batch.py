@@ -87,6 +87,12 @@ def critical_zone_counts(spark, data_dir, flag: str = "CRITICAL", k: int = 10):
     return rep.critical_zone_counts(_kpis(spark, data_dir), flag, k)
 
 
+@job
+def critical_alerts(spark, data_dir, flag: str = "CRITICAL"):
+    """The 5-minute zone windows flagged ``flag``, as a queryable table."""
+    return rep.flagged_windows(_kpis(spark, data_dir), flag)
+
+
 @job
 def vehicles_per_hour(spark, data_dir):
     return rep.vehicles_per_hour(_kpis(spark, data_dir))

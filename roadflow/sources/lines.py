@@ -125,3 +125,21 @@ def shape_issues(lines: DataFrame) -> DataFrame:
         ~F.col("_is_object"), F.array(F.lit("not_object"))
     ).otherwise(F.concat(F.filter(F.array(*per_key), lambda x: x.isNotNull()), F.coalesce(extras, F.array())))
     return parsed.select(*[F.col(c) for c in LINE_META], F.explode(F.array_distinct(issues)).alias("issue"))
+
+
+def read_landed_readings(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed readings and quarantined lines from landed JSON-lines files (one record per line).
+
+    The files are read as text and typed with the same rules as delivered
+    lines, so a quoted number or a cut-short record never shifts other
+    fields.  The source file of each line is kept; line numbers and
+    sequence numbers are not known for plain files and stay null.
+    """
+    text = spark.read.text(path).select(
+        F.lit(None).cast("long").alias("record_seq"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("line"),
+    )
+    return parse_lines(text)

@@ -168,3 +168,22 @@ def test_reconciliation_is_consistent(spark):
     row = jobs.kpi_reconciliation(spark, data_dir("odd")).collect()
     assert len(row) == 1 and row[0].consistent
     assert row[0].critical_windows == row[0].alert_rows > 0
+
+
+def test_landed_json_files_are_typed_like_delivered_lines(spark):
+    from roadflow.sources.lines import read_landed_readings
+
+    # Made-up landed records: one clean, one with a quoted number, one cut short.
+    lines = [
+        '{"camera_id": "CAM1", "timestamp": "2025-01-01 10:00:00", "zone": "Ostbr\\u00fccke", "vehicle_count": 3, '
+        '"avg_speed": 30, "congestion_index": 0.5, "status": "NORMAL"}',
+        '{"camera_id": "CAM2", "vehicle_count": "42", "avg_speed": 31.5}',
+        '{"camera_id": "CAM3"',
+    ]
+    path = os.path.join(_scratch(), "landed")
+    spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.text(path)
+    typed, bad = read_landed_readings(spark, path)
+    rows = {r.camera_id: r for r in typed.collect()}
+    assert rows["CAM1"].zone == "Ostbrücke" and rows["CAM1"].avg_speed == 30.0 and rows["CAM1"].vehicle_count == 3
+    assert rows["CAM2"].vehicle_count is None and rows["CAM2"].avg_speed == 31.5
+    assert [r.text for r in bad.collect()] == ['{"camera_id": "CAM3"']
