@@ -23,6 +23,10 @@ def _scratch():
     return tempfile.mkdtemp(prefix="roadflow-io-")
 
 
+def _key(r):
+    return (str(r.window_start), str(r.zone))
+
+
 def _text(path):
     out = []
     for f in sorted(glob.glob(os.path.join(path, "part-*"))):
@@ -95,8 +99,7 @@ def test_publish_replaces_database_table(spark):
     stale.write.jdbc(url, "KPI_TEST", mode="overwrite", properties=props)
     jobs.publish_kpis(spark, "kpi_publish_test", url, "KPI_TEST", props)
     second = jobs.publish_kpis(spark, "kpi_publish_test", url, "KPI_TEST", props).collect()
-    key = lambda r: (str(r.window_start), str(r.zone))
-    assert sorted(second, key=key) == sorted(k.collect(), key=key)
+    assert sorted(second, key=_key) == sorted(k.collect(), key=_key)
 
 
 def test_incremental_merge_equals_full_and_is_idempotent(spark):
@@ -112,8 +115,7 @@ def test_incremental_merge_equals_full_and_is_idempotent(spark):
     once = jobs.merge_kpis(spark, name, readings, new, f"{base}/kpis").collect()
     twice = jobs.merge_kpis(spark, name, readings, new, f"{base}/kpis").collect()
     full = kpis.zone_kpis(readings).collect()
-    key = lambda r: (str(r.window_start), str(r.zone))
-    assert sorted(once, key=key) == sorted(full, key=key) == sorted(twice, key=key)
+    assert sorted(once, key=_key) == sorted(full, key=_key) == sorted(twice, key=_key)
 
 
 def test_validation_codes(spark):
