@@ -17,7 +17,7 @@ from roadflow.functions.measures import INDEX_SCALE, SPEED_SCALE, exact_mean, sc
 from roadflow.functions.status import WINDOW_CRITICAL_ABOVE, window_flag
 from roadflow.functions.time import add_seconds, floor_time
 from roadflow.schemas import HOURLY_COLUMNS, KPI_COLUMNS
-from roadflow.sources.readings import timed
+from roadflow.sources.readings import with_event_time
 
 FIVE_MINUTES = 300
 ONE_HOUR = 3600
@@ -45,11 +45,20 @@ def merge_aggs() -> list[Column]:
 
 def window_state(readings: DataFrame, keys: list[str], seconds: int = FIVE_MINUTES,
                  time_col: str = "event_time") -> DataFrame:
-    """Additive state per (``window_start``, keys) for readings with an event time in ``time_col``."""
+    """Additive state per (``window_start``, keys) over the readings that have an event time.
+
+    ``time_col`` may be null.  Rows without a time fall into one null
+    bucket per key, dropped after the aggregate by ``count(time) > 0``.
+    Filtering first would make Catalyst evaluate the parse twice per row
+    (once in the pushed-down filter, once in the projection); a condition
+    on an aggregate cannot be pushed down, so each text is parsed once.
+    """
     return (
         readings.withColumn("window_start", floor_time(time_col, seconds))
         .groupBy("window_start", *keys)
-        .agg(*state_aggs())
+        .agg(*state_aggs(), F.count(time_col).alias("_timed"))
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
     )
 
 
@@ -98,7 +107,7 @@ def zone_kpis(readings: DataFrame, minutes: int = 5, threshold: float = WINDOW_C
     ``threshold``, else NORMAL (also when there is no index).
     """
     seconds = minutes * 60
-    state = window_state(timed(readings), ["zone"], seconds)
+    state = window_state(with_event_time(readings), ["zone"], seconds)
     return finish_kpis(state, "zone", seconds, threshold).select(*KPI_COLUMNS)
 
 
@@ -110,7 +119,7 @@ def kpis_from_state(state: DataFrame, seconds: int = FIVE_MINUTES,
 def camera_kpis(readings: DataFrame, minutes: int = 5, threshold: float = WINDOW_CRITICAL_ABOVE) -> DataFrame:
     """Per camera and tumbling window: reading count, mean speed, total vehicles, mean congestion, flag."""
     seconds = minutes * 60
-    state = window_state(timed(readings), ["camera_id"], seconds)
+    state = window_state(with_event_time(readings), ["camera_id"], seconds)
     return state.select(
         "camera_id",
         "window_start",
@@ -129,7 +138,7 @@ def hourly_congestion(readings: DataFrame) -> DataFrame:
     Averaging the readings (not the 5-minute means) keeps every reading at
     the same weight.
     """
-    state = window_state(timed(readings), ["zone"], ONE_HOUR)
+    state = window_state(with_event_time(readings), ["zone"], ONE_HOUR)
     return state.select(
         "zone",
         avg_index_col().alias("hourly_congestion"),
@@ -148,7 +157,7 @@ def sliding_kpis(readings: DataFrame, length_minutes: int = 15, step_minutes: in
     if length_minutes % step_minutes:
         raise ValueError("window length must be a multiple of the step")
     step, copies = step_minutes * 60, length_minutes // step_minutes
-    buckets = window_state(timed(readings), ["zone"], step)
+    buckets = window_state(with_event_time(readings), ["zone"], step)
     offsets = F.array(*[F.lit(i * step) for i in range(copies)])
     spread = buckets.withColumn("_back", F.explode(offsets)).withColumn(
         "window_start", add_seconds("window_start", -F.col("_back"))
@@ -174,7 +183,7 @@ def kpis_by_metadata_zone(readings: DataFrame, camera_zones: DataFrame, minutes:
     camera without a metadata zone lands in the null group.
     """
     seconds = minutes * 60
-    per_camera = window_state(timed(readings), ["camera_id"], seconds)
+    per_camera = window_state(with_event_time(readings), ["camera_id"], seconds)
     joined = per_camera.join(camera_zones, on="camera_id", how="left")
     state = joined.groupBy("window_start", F.col("metadata_zone").alias("zone")).agg(*merge_aggs())
     return finish_kpis(state, "zone", seconds, threshold).select(*KPI_COLUMNS)

@@ -23,12 +23,12 @@ from roadflow.operators.kpis import (
     merge_aggs,
     window_state,
 )
-from roadflow.sources.readings import timed
+from roadflow.sources.readings import with_event_time
 
 
 def five_minute_state(readings: DataFrame) -> DataFrame:
     """Additive 5-minute state per zone over readings with an event time."""
-    return window_state(timed(readings), ["zone"], FIVE_MINUTES)
+    return window_state(with_event_time(readings), ["zone"], FIVE_MINUTES)
 
 
 def _zone_last():
