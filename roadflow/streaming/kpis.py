@@ -22,15 +22,22 @@ from roadflow.sources.readings import timed
 KEYS = ["window_start", "zone"]
 
 
-def zone_window_state(lines: DataFrame) -> DataFrame:
-    """Streaming additive state per (5-minute window, zone) over parsed object lines."""
+def zone_window_state(lines: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Streaming additive state per (5-minute window, zone) over parsed object lines.
+
+    Without a watermark every reading counts, however late, and state grows
+    with the number of (window, zone) pairs.  With one, windows older than
+    the watermark are finalized and evicted from state, and readings behind
+    it are dropped: bounded state for a stream that runs for years.
+    """
     typed, _ = parse_lines(lines)
-    return (
-        timed(typed)
-        .withColumn("window_start", floor_time("event_time", FIVE_MINUTES))
-        .groupBy("window_start", "zone")
-        .agg(*state_aggs())
-    )
+    rows = timed(typed)
+    if watermark:
+        rows = rows.withWatermark("event_time", watermark)
+        window = F.window("event_time", "5 minutes").start
+    else:
+        window = floor_time("event_time", FIVE_MINUTES)
+    return rows.groupBy(window.alias("window_start"), "zone").agg(*state_aggs())
 
 
 def _dated(kpis: DataFrame) -> DataFrame:
@@ -54,15 +61,17 @@ def upsert_kpis(kpi_path: str | None, alerts_path: str | None):
     return apply
 
 
-def stream_kpis(lines: DataFrame, checkpoint: str, kpi_path: str | None = None, alerts_path: str | None = None):
+def stream_kpis(lines: DataFrame, checkpoint: str, kpi_path: str | None = None, alerts_path: str | None = None,
+                watermark: str | None = None):
     """Writer keeping the KPI table (and optionally the alert table) current as lines stream in.
 
-    No watermark: every parsed line counts however late its event time, as
-    the batch job would count it.  State therefore grows with the number of
-    (window, zone) pairs, which is bounded by time span times zones.
+    By default there is no watermark: every parsed line counts however late
+    its event time, exactly as the batch job would count it, and state grows
+    with the number of (window, zone) pairs (time span times zones, not
+    reading volume).  Pass ``watermark`` to bound state instead.
     """
     return (
-        zone_window_state(lines)
+        zone_window_state(lines, watermark)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert_kpis(kpi_path, alerts_path))
