@@ -48,34 +48,37 @@ def upsert_partitions(touched: DataFrame, path: str, keys: list[str], partition_
     which ``keep`` is false are deleted instead of written.  Each touched
     partition is rebuilt as (its rows minus the touched keys) plus the kept
     new rows, checkpointed to the shared folder (cutting lineage to the
-    files being replaced), and swapped in by dynamic partition overwrite.
-    Applying the same ``touched`` twice gives the same table, so a replayed
-    micro-batch is harmless.  Keys match null-safely.
+    files being replaced), and swapped in by dynamic partition overwrite,
+    one file per partition.  Applying the same ``touched`` twice gives the
+    same table, so a replayed micro-batch is harmless.  Keys match null-safely.
     """
     spark = touched.sparkSession
     ensure_checkpoint_dir(spark)
-    touched = touched.checkpoint(eager=True)
-    parts = [r[0] for r in touched.select(partition_col).distinct().collect()]
-    if not parts:
-        return
-    new_rows = touched.where(keep) if keep is not None else touched
-    existing = _read_if_exists(spark, path)
-    if existing is not None:
-        current = existing.where(F.col(partition_col).isin(parts))
-        probe = touched.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            c = current[k].eqNullSafe(probe[f"_k_{k}"])
-            cond = c if cond is None else cond & c
-        survivors = current.join(probe, on=cond, how="left_anti")
-        new_rows = survivors.unionByName(new_rows.select(*survivors.columns))
-    result = new_rows.checkpoint(eager=True)
-    (
-        result.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    touched = touched.persist()
+    try:
+        parts = [r[0] for r in touched.select(partition_col).distinct().collect()]
+        if not parts:
+            return
+        new_rows = touched.where(keep) if keep is not None else touched
+        existing = _read_if_exists(spark, path)
+        if existing is not None:
+            current = existing.where(F.col(partition_col).isin(parts))
+            probe = touched.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+            cond = None
+            for k in keys:
+                c = current[k].eqNullSafe(probe[f"_k_{k}"])
+                cond = c if cond is None else cond & c
+            survivors = current.join(probe, on=cond, how="left_anti")
+            new_rows = survivors.unionByName(new_rows.select(*survivors.columns))
+        result = new_rows.repartition(partition_col).checkpoint(eager=True)
+        (
+            result.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
+    finally:
+        touched.unpersist()
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
