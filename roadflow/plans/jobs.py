@@ -24,11 +24,10 @@ from roadflow.session import ensure_checkpoint_dir, run_dir
 from roadflow.sinks.files import read_alerts_csv, read_report_csv, write_alerts_csv, write_report_csv
 from roadflow.sinks.jdbc import read_jdbc, write_jdbc
 from roadflow.sinks.keyed import encode_keyed, publish_keyed
-from roadflow.sinks.tables import replace_table
+from roadflow.sinks.tables import replace_table, upsert_partitions
 from roadflow.sources.catalog import register_files
 from roadflow.sources.lines import parse_lines
-from roadflow.sources.readings import read_readings_table, timed
-from roadflow.functions.time import floor_time
+from roadflow.sources.readings import read_readings_table, timed, with_event_time
 
 UTC = dt.timezone.utc
 # Incremental merge cutoff: rows landed from 16 March 2026 arrive as the new batch.
@@ -140,39 +139,41 @@ def export_report_csv(spark, data_dir):
 # ---------------------------------------------------------- incremental merge
 
 
-def merge_kpis(spark: SparkSession, kpi_table: str, all_readings: DataFrame, new_readings: DataFrame,
-               kpi_path: str | None = None) -> DataFrame:
-    """Upsert the 5-minute zone windows touched by ``new_readings`` into the KPI table.
+def merge_batch(spark: SparkSession, new_readings: DataFrame, batch_id: str, state_path: str,
+                kpi_path: str) -> DataFrame:
+    """Merge one batch of newly landed readings into the KPI table; return the table.
 
-    Touched windows are recomputed from ``all_readings`` (the raw table,
-    which already holds the new rows), so a merge is idempotent: merging
-    the same rows again rewrites the same values.  Untouched rows are kept
-    and no row is ever deleted.  The merged result is checkpointed to the
-    shared folder before the table is overwritten, which cuts its lineage
-    to the table it replaces.
+    The batch is reduced to its additive 5-minute state (exact sums and
+    counts per window and zone), which is stored as the batch's own
+    partition of the state table: merging the same batch again replaces
+    that partition, so a repeated merge changes nothing.  Every window the
+    batch touches is then recomputed from the state of all batches, which
+    equals recomputing it from all readings because the state is exact and
+    additive, and upserted into the KPI table (partitioned by window date,
+    only touched dates are rewritten).  The raw table is never rescanned.
+    Windows no batch touched keep their rows; no row is ever deleted.
     """
-    touched = (
-        timed(new_readings)
-        .select(F.col("zone").alias("_tz"), F.col("event_time").alias("_tt"))
-        .select("_tz", _window_start("_tt").alias("_tw"))
-        .distinct()
-    )
-
-    def key(df):
-        return df["zone"].eqNullSafe(touched["_tz"]) & (df["_ws"] == touched["_tw"])
-
-    raw = timed(all_readings).withColumn("_ws", _window_start("event_time"))
-    affected = raw.join(touched, on=key(raw), how="left_semi").drop("_ws", "event_time")
-    recomputed = kpi_ops.zone_kpis(affected)
-    current = spark.table(kpi_table).select(*KPI_COLUMNS).withColumn("_ws", F.col("window_start"))
-    kept = current.join(touched, on=key(current), how="left_anti").drop("_ws")
     ensure_checkpoint_dir(spark)
-    merged = kept.unionByName(recomputed).checkpoint(eager=True)
-    return replace_table(merged, kpi_table, kpi_path)
-
-
-def _window_start(c: str):
-    return floor_time(c, kpi_ops.FIVE_MINUTES)
+    state = kpi_ops.window_state(with_event_time(new_readings), ["zone"]).withColumn("batch", F.lit(batch_id))
+    (
+        state.repartition("window_start")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(state_path)
+    )
+    stored = spark.read.parquet(state_path)
+    touched = stored.where(F.col("batch") == F.lit(batch_id)).select(
+        F.col("window_start").alias("_tw"), F.col("zone").alias("_tz")
+    )
+    affected = stored.join(
+        touched, on=(stored["window_start"] == touched["_tw"]) & stored["zone"].eqNullSafe(touched["_tz"]),
+        how="left_semi",
+    )
+    totals = affected.groupBy("window_start", "zone").agg(*kpi_ops.merge_aggs())
+    rows = kpi_ops.kpis_from_state(totals).withColumn("window_date", F.to_date("window_start"))
+    upsert_partitions(rows, kpi_path, ["window_start", "zone"], "window_date")
+    return spark.read.parquet(kpi_path).select(*KPI_COLUMNS)
 
 
 @job
@@ -181,9 +182,10 @@ def kpi_incremental_merge(spark, data_dir, cutoff: dt.datetime = MERGE_CUTOFF):
     readings = t.readings(spark, data_dir)
     cut = F.lit(cutoff).cast("timestamp")
     base = run_dir(spark, "merge")
-    name, path = _name("traffic_kpis"), f"{base}/traffic_kpis"
-    replace_table(kpi_ops.zone_kpis(readings.where(F.col("landed_at") < cut)), name, path)
-    return merge_kpis(spark, name, readings, readings.where(F.col("landed_at") >= cut), path)
+    state_path, kpi_path = f"{base}/window_state", f"{base}/traffic_kpis"
+    stamp = cutoff.strftime("%Y%m%dT%H%M%S")
+    merge_batch(spark, readings.where(F.col("landed_at") < cut), f"before-{stamp}", state_path, kpi_path)
+    return merge_batch(spark, readings.where(F.col("landed_at") >= cut), f"from-{stamp}", state_path, kpi_path)
 
 
 # ------------------------------------------------------------ reconciliation

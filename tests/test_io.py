@@ -103,17 +103,15 @@ def test_publish_replaces_database_table(spark):
 
 
 def test_incremental_merge_equals_full_and_is_idempotent(spark):
-    path = data_dir("sf0.001")
+    path = data_dir("odd")
     readings = t.readings(spark, path)
     cut = F.lit(jobs.MERGE_CUTOFF).cast("timestamp")
     base = _scratch()
-    name = "kpi_merge_test"
-    from roadflow.sinks.tables import replace_table
-
-    replace_table(kpis.zone_kpis(readings.where(F.col("landed_at") < cut)), name, f"{base}/kpis")
+    state, table = f"{base}/state", f"{base}/kpis"
+    jobs.merge_batch(spark, readings.where(F.col("landed_at") < cut), "old", state, table)
     new = readings.where(F.col("landed_at") >= cut)
-    once = jobs.merge_kpis(spark, name, readings, new, f"{base}/kpis").collect()
-    twice = jobs.merge_kpis(spark, name, readings, new, f"{base}/kpis").collect()
+    once = jobs.merge_batch(spark, new, "new", state, table).collect()
+    twice = jobs.merge_batch(spark, new, "new", state, table).collect()
     full = kpis.zone_kpis(readings).collect()
     assert sorted(once, key=_key) == sorted(full, key=_key) == sorted(twice, key=_key)
 
