@@ -126,12 +126,14 @@ def export_report(report: DataFrame, path: str) -> DataFrame:
 
 @job
 def export_critical_alerts_csv(spark, data_dir, flag: str = "CRITICAL"):
+    """Export the critical windows as CSV into a run folder and read the export back."""
     kpis = kpi_ops.zone_kpis(t.readings(spark, data_dir))
     return export_critical_alerts(kpis, f"{run_dir(spark, 'alerts')}/critical_alerts", flag)
 
 
 @job
 def export_report_csv(spark, data_dir):
+    """Export vehicles per hour as fully quoted CSV into a run folder and read it back."""
     report = rep.vehicles_per_hour(kpi_ops.zone_kpis(t.readings(spark, data_dir)))
     return export_report(report, f"{run_dir(spark, 'report')}/vehicles_per_hour")
 
@@ -257,6 +259,7 @@ def validate_into(readings: DataFrame, cameras: DataFrame, validated_table: str,
 
 @job
 def validate_readings(spark, data_dir):
+    """Validate every reading into validated and quarantine tables; return all rows with their codes."""
     base = run_dir(spark, "validate")
     return validate_into(t.readings(spark, data_dir), t.cameras(spark, data_dir),
                          _name("validated_readings"), _name("quarantined_readings"), f"{base}/checked")
@@ -271,6 +274,7 @@ def scan_lines_into(lines: DataFrame, quarantine_path: str) -> DataFrame:
 
 @job
 def scan_json_readings(spark, data_dir):
+    """Type the delivered lines; non-object lines go to a quarantine folder."""
     return scan_lines_into(t.lines(spark, data_dir), f"{run_dir(spark, 'scan')}/quarantine")
 
 
