@@ -97,13 +97,26 @@ def speed_histogram_by_zone(readings: DataFrame, width: float = 5.0) -> DataFram
     return rows.groupBy("zone", bin_start.alias("bin_start")).agg(F.count(F.lit(1)).alias("readings"))
 
 
-def approx_distinct_cameras(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per zone and UTC hour: exact readings and an HyperLogLog++ estimate of distinct cameras."""
-    return (
-        timed(readings)
-        .groupBy(floor_time("event_time", 3600).alias("hour_bucket"), "zone")
-        .agg(
+def approx_distinct_cameras(readings: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per zone and UTC hour: readings, and distinct cameras reporting.
+
+    By default the distinct count is computed in two aggregation levels:
+    (hour, zone, camera) first, with map-side combining, then per (hour,
+    zone).  A zone-hour sees at most a few thousand cameras, and the
+    partial aggregate ships one small row per camera, while a HyperLogLog++
+    sketch ships a fixed buffer per group and task (about 13 KB at 1%
+    error), which on a large cluster outweighs the rows it replaces.  The
+    exact count meets any accuracy bound.  Pass ``rsd`` to use the sketch
+    instead, for groups with very many distinct cameras.
+    """
+    rows = timed(readings).withColumn("hour_bucket", floor_time("event_time", 3600))
+    if rsd is not None:
+        return rows.groupBy("hour_bucket", "zone").agg(
             F.count(F.lit(1)).alias("readings"),
             F.approx_count_distinct("camera_id", rsd).alias("cameras"),
         )
+    per_camera = rows.groupBy("hour_bucket", "zone", "camera_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_camera.groupBy("hour_bucket", "zone").agg(
+        F.sum("_n").alias("readings"),
+        F.count("camera_id").alias("cameras"),
     )

@@ -71,3 +71,14 @@ def test_forecast_beats_same_hour_last_week(spark, folder):
             err_naive.append(abs(hourly[week_before] - actual))
     assert err_model
     assert sum(err_model) / len(err_model) <= sum(err_naive) / len(err_naive)
+
+
+def test_sketch_option_stays_inside_the_bound(spark):
+    from roadflow.operators.stats import approx_distinct_cameras
+    from roadflow.plans import tables as t
+
+    path = data_dir("sf0.01")
+    exact = {(r.hour_bucket, r.zone): r.cameras for r in approx_distinct_cameras(t.readings(spark, path)).collect()}
+    for r in approx_distinct_cameras(t.readings(spark, path), rsd=0.01).collect():
+        c = exact[(r.hour_bucket, r.zone)]
+        assert abs(r.cameras - c) <= max(1, 0.05 * c)
