@@ -97,7 +97,8 @@ def finish_kpis(state: DataFrame, key: str = "zone", seconds: int = FIVE_MINUTES
     )
 
 
-def zone_kpis(readings: DataFrame, minutes: int = 5, threshold: float = WINDOW_CRITICAL_ABOVE) -> DataFrame:
+def zone_kpis(readings: DataFrame, minutes: int = 5, threshold: float = WINDOW_CRITICAL_ABOVE,
+              exact: bool = True) -> DataFrame:
     """Per zone and tumbling event-time window: mean speed, total vehicles, mean congestion, flag.
 
     Every row counts, repeats included; rows without a valid event time are
@@ -105,12 +106,34 @@ def zone_kpis(readings: DataFrame, minutes: int = 5, threshold: float = WINDOW_C
     ``rolling_congestion_index`` keeps its historical name but is the
     tumbling-window mean.  The flag is CRITICAL when the exact mean exceeds
     ``threshold``, else NORMAL (also when there is no index).
+
+    ``exact=False`` averages the doubles as stored and compares that average
+    with the threshold, which reproduces flags computed that way elsewhere
+    (seven readings of 0.70 then average to 0.7000000000000001 and flag
+    CRITICAL); the result can then depend on summation order.
     """
     seconds = minutes * 60
+    if not exact:
+        return _plain_kpis(readings, seconds, threshold)
     state = window_state(with_event_time(readings), ["zone"], seconds)
     return finish_kpis(state, "zone", seconds, threshold).select(*KPI_COLUMNS)
 
 
+def _plain_kpis(readings: DataFrame, seconds: int, threshold: float) -> DataFrame:
+    rows = with_event_time(readings).withColumn("window_start", floor_time("event_time", seconds))
+    agg = rows.groupBy("window_start", "zone").agg(
+        F.avg("avg_speed").alias("avg_speed"),
+        F.sum("vehicle_count").alias("vehicle_count_total"),
+        F.avg("congestion_index").alias("rolling_congestion_index"),
+        F.count("event_time").alias("_timed"),
+    ).where(F.col("_timed") > 0)
+    flag = F.when(F.col("rolling_congestion_index") > F.lit(threshold), "CRITICAL").otherwise("NORMAL")
+    return agg.select(
+        "zone", "avg_speed", "vehicle_count_total", "rolling_congestion_index", flag.alias("critical_flag"),
+        "window_start", add_seconds("window_start", seconds).alias("window_end"),
+    )
+
+
 def kpis_from_state(state: DataFrame, seconds: int = FIVE_MINUTES,
                     threshold: float = WINDOW_CRITICAL_ABOVE) -> DataFrame:
     return finish_kpis(state, "zone", seconds, threshold).select(*KPI_COLUMNS)

@@ -53,6 +53,17 @@ def test_exact_mean_at_the_threshold(spark):
     assert all(r.rolling_congestion_index == 0.7 for r in got)
 
 
+def test_plain_averaging_is_available(spark):
+    # Seven made-up readings of 0.70 in one window.
+    sevens = [("C", f"2025-01-01 10:00:0{i}", "Z", 1, 30.0, 0.70, "BUSY") for i in range(7)]
+    df = frame(spark, sevens).coalesce(1)
+    plain = kpis.zone_kpis(df, exact=False).collect()
+    assert plain[0].rolling_congestion_index > 0.70
+    assert plain[0].critical_flag == "CRITICAL"
+    assert kpis.zone_kpis(df).collect()[0].critical_flag == "NORMAL"
+    assert kpis.zone_kpis(df, exact=False).columns == kpis.zone_kpis(df).columns
+
+
 def test_hourly_mean_is_over_readings(spark):
     got = kpis.hourly_congestion(frame(spark, EDGE)).where("zone = 'A'").collect()
     assert len(got) == 1
