@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Scratch folder of a local session that names no shared folder (tests, notebooks).
+_LOCAL_BASE: str | None = None
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -48,17 +50,17 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local session without the setting gets a fresh folder of its own,
     which is then registered as the checkpoint directory.
     """
-    base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    global _LOCAL_BASE
+    base = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_BASE or spark.sparkContext.getCheckpointDir()
     if base:
         return base.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage the executors can reach"
         )
-    base = tempfile.mkdtemp(prefix="roadflow-")
-    spark.conf.set(CHECKPOINT_CONF, base)
-    spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
-    return base
+    _LOCAL_BASE = tempfile.mkdtemp(prefix="roadflow-")
+    spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_BASE, "checkpoints"))
+    return _LOCAL_BASE
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
