@@ -1,4 +1,4 @@
-"""Catalog table writers."""
+"""Table writers: catalog table replacement and partition-level upserts."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def replace_table(df: DataFrame, name: str, path: str | None = None, partition_b
     if _supports_replace(spark, name):
         writer = df.writeTo(name)
         if partition_by:
-            writer = writer.partitionedBy(*partition_by)
+            writer = writer.partitionedBy(*[F.col(c) for c in partition_by])
         writer.createOrReplace()
     else:
         writer = df.write.mode("overwrite").format("parquet")
