@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.measures import INDEX_SCALE, SPEED_SCALE, exact_mean, scaled
 from roadflow.functions.status import WINDOW_CRITICAL_ABOVE, window_flag
 from roadflow.functions.time import add_seconds, floor_time
+from roadflow.operators.joins import small_side
 from roadflow.schemas import HOURLY_COLUMNS, KPI_COLUMNS
 from roadflow.sources.readings import with_event_time
 
@@ -207,6 +208,6 @@ def kpis_by_metadata_zone(readings: DataFrame, camera_zones: DataFrame, minutes:
     """
     seconds = minutes * 60
     per_camera = window_state(with_event_time(readings), ["camera_id"], seconds)
-    joined = per_camera.join(camera_zones, on="camera_id", how="left")
+    joined = per_camera.join(small_side(camera_zones), on="camera_id", how="left")
     state = joined.groupBy("window_start", F.col("metadata_zone").alias("zone")).agg(*merge_aggs())
     return finish_kpis(state, "zone", seconds, threshold).select(*KPI_COLUMNS)
