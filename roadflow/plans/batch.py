@@ -251,7 +251,7 @@ def speed_histogram_by_zone(spark, data_dir):
 
 @job
 def approx_distinct_cameras_by_zone_hour(spark, data_dir):
-    """Readings and an approximate count of distinct cameras per zone and hour."""
+    """Readings and distinct cameras per zone and hour (an exact two-level count unless a sketch is asked for)."""
     return stats.approx_distinct_cameras(t.readings(spark, data_dir))
 
 

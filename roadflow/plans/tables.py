@@ -40,4 +40,17 @@ def job(fn):
         use_utc(spark)
         return fn(spark, data_dir, *args, **kwargs)
 
+    run.is_job = True
     return run
+
+
+def all_jobs() -> dict:
+    """Every job of ``(spark, data_dir)`` in the batch and write plans, by name."""
+    from roadflow.plans import batch, jobs
+
+    return {
+        name: fn
+        for module in (batch, jobs)
+        for name, fn in vars(module).items()
+        if callable(fn) and getattr(fn, "is_job", False)
+    }
