@@ -31,3 +31,13 @@ def test_job_matches_reference_sql(spark, name, folder):
     expected = duck_rows(con, SQL[name])
     got = spark_rows(JOBS[name](spark, path))
     assert_same(got, expected, rel=LOOSE.get(name, 1e-9))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parameter_variants_match_reference_sql(spark, folder):
+    path = data_dir(folder)
+    con = duck_for(path)
+    top3 = SQL["top_congested_zones"].replace("WHERE rnk <= 5", "WHERE rnk <= 3")
+    assert_same(spark_rows(batch.top_congested_zones(spark, path, n=3)), duck_rows(con, top3), ordered=False)
+    top4 = SQL["critical_zone_counts"].replace("LIMIT 10", "LIMIT 4")
+    assert_same(spark_rows(batch.critical_zone_counts(spark, path, k=4)), duck_rows(con, top4), ordered=True)
