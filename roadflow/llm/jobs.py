@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import mixing, order_minhash, packing, ring, secrets, simhash
+from roadflow.llm import credentials, mixing, order_minhash, packing, personal, quality, ring, simhash, topk, toxicity
 from roadflow.llm.common import table
 
 
@@ -42,13 +42,40 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_minhash.edit_fingerprints(table(spark, data_dir, "documents"))
 
 
+def count_of(kind: str, spans: Column) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts and a digest of the plain patterns' spans, and all spans with linked parts."""
-    found = secrets.find_secrets(table(spark, data_dir, "documents"))
+    found = credentials.find_secrets(table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+    counts = [count_of(kind, base) for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts,
+                        F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from three quarters of the labels; ``held_out`` marks the rest."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    scored = toxicity.score_toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), learn_from=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document and whether it is good enough to train on."""
+    scored = quality.score_quality(table(spark, data_dir, "documents"))
+    return scored.select("doc_id", "votes", "score", (F.col("score") >= 0.5).alias("keep"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five other vectors with the highest integer inner product, for every vector whose id is divisible by 50."""
+    return topk.top_k(table(spark, data_dir, "embeddings"), is_query=F.col("vec_id") % 50 == 0, k=5, scale=256.0)
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the exact patterns' spans, and all spans with the tagger's."""
+    found = personal.find_personal_data(table(spark, data_dir, "documents"))
     base = F.filter("spans", lambda s: s["base"])
-    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+    return found.select("doc_id", *(count_of(kind, base) for kind in personal.KINDS),
                         F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
