@@ -19,10 +19,10 @@ class Features:
     """Bags of feature numbers of many documents, end to end."""
 
     def __init__(self, bags: Iterable[np.ndarray]):
-        bags = [np.asarray(b, np.int64) for b in bags]
+        bags = [np.asarray(b, np.int32) for b in bags]
         self.sizes = np.array([len(b) for b in bags], np.int64)
-        self.flat = np.concatenate([*bags, np.empty(0, np.int64)])
-        self.rows = np.repeat(np.arange(len(bags)), self.sizes)
+        self.flat = np.concatenate([*bags, np.empty(0, np.int32)])
+        self.rows = np.repeat(np.arange(len(bags), dtype=np.int32), self.sizes)
 
     def only(self, mask: np.ndarray) -> Features:
         """The same documents with the features of ``mask`` alone."""
