@@ -18,6 +18,7 @@ from roadflow.llm.common import materialize, text_of
 
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_DOCS = 500  # documents whose ids a task holds at a time
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()),
     T.StructField("piece", T.IntegerType(), False),
@@ -54,7 +55,8 @@ def tokenize(docs: DataFrame, ranks_path: str, end_id: int, size: int, keep_ids:
         from pyspark import TaskContext
 
         encoding, task, seen = load_encoding(ranks_path), TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        parts = (batch.iloc[at : at + _DOCS] for batch in batches for at in range(0, len(batch), _DOCS))
+        for batch in parts:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = np.array([*encoding.encode_ordinary(text), end_id], "<u4")

@@ -117,7 +117,7 @@ def score_toxicity(
     ``most_unlabelled`` texts drawn from all; only their number and the share
     of toxic labels, counted over all labels, enter besides.  Returns ``doc_id,
     score`` for each row; null texts are read as empty, repeated rows are
-    scored alike.  Without toxic examples every score is 0.
+    scored alike.  Without toxic examples every score is 0, to rounding.
     """
     known = labels.where(learn_from & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
