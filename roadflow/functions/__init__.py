@@ -3,8 +3,6 @@
 from roadflow.functions.measures import (
     INDEX_SCALE,
     SPEED_SCALE,
-    SUM_SCALE,
-    exact_avg,
     exact_mean,
     exact_sum,
     scaled,
@@ -22,10 +20,8 @@ from roadflow.functions.time import (
 __all__ = [
     "INDEX_SCALE",
     "SPEED_SCALE",
-    "SUM_SCALE",
     "add_seconds",
     "classify_status",
-    "exact_avg",
     "exact_mean",
     "exact_sum",
     "floor_time",

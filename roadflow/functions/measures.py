@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 SPEED_SCALE = 10
 INDEX_SCALE = 100
-# Scale for adding up means that are no longer short decimals (nine places).
-SUM_SCALE = 1_000_000_000
 
 
 def scaled(value: str | Column, scale: int) -> Column:
@@ -37,12 +35,11 @@ def exact_mean(total: str | Column, count: str | Column, scale: int) -> Column:
     return F.when(n > 0, t / (n * F.lit(scale))).cast("double")
 
 
-def exact_sum(value: str | Column, scale: int = SUM_SCALE) -> Column:
-    """Order-independent sum of doubles, exact to ``1/scale``; null when all are null."""
-    return (F.sum(scaled(value, scale)) / F.lit(scale)).cast("double")
+def exact_sum(value: str | Column) -> Column:
+    """Order-independent sum of doubles, as decimals of 18 places; null when all are null.
 
-
-def exact_avg(value: str | Column, scale: int) -> Column:
-    """Order-independent mean of short decimals (``scale`` = 10 ** decimals)."""
+    Values are not rounded to the places that totals are compared at, so
+    three thirds add up to one.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return exact_mean(F.sum(scaled(v, scale)), F.count(v), scale)
+    return F.sum(v.cast("decimal(28,18)")).cast("double")

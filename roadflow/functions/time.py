@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: date, a space, time, and an optional fraction of
 # one to six digits.  Anything else (other orders, words, empty) is no time.
-EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 MICROS_PER_SECOND = 1_000_000
 

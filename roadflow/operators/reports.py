@@ -137,7 +137,7 @@ def vehicles_per_hour_by_zone(kpis: DataFrame) -> DataFrame:
 def congestion_by_hour_of_day(kpis: DataFrame) -> DataFrame:
     """Sum of window mean congestion per UTC hour of day and zone, all dates folded together.
 
-    The sum is taken in fixed point (nine decimals) so it does not depend on
+    The sum is taken in fixed point so it does not depend on
     the order rows arrive in.
     """
     return kpis.groupBy(F.hour("window_start").cast("int").alias("hour_of_day"), "zone").agg(
@@ -163,6 +163,21 @@ def top_congested_zones(by_hour: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def top_congested_zones_by_date(kpis: DataFrame, n: int = 5) -> DataFrame:
+    """For each hour of each date, the ``n`` zones with the highest summed congestion; ranked as in ``top_congested_zones``."""
+    hours = kpis.groupBy(
+        F.to_date("window_start").alias("window_date"), F.hour("window_start").cast("int").alias("hour_of_day"), "zone"
+    ).agg(exact_sum("rolling_congestion_index").alias("total_congestion"))
+    order = Window.partitionBy("window_date", "hour_of_day").orderBy(
+        F.desc_nulls_last(F.round("total_congestion", 9)), _zone_last())
+    return (
+        hours.withColumn("_rank", F.row_number().over(order))
+        .where(F.col("_rank") <= n)
+        .drop("_rank")
+        .orderBy("window_date", "hour_of_day", F.desc_nulls_last("total_congestion"), _zone_last())
+    )
+
+
 def hours_of_day_heatmap(readings: DataFrame) -> DataFrame:
     """Mean congestion per zone for each UTC hour of day, one column ``h00``..``h23``.
 

@@ -120,6 +120,12 @@ def top_congested_zones(spark, data_dir, n: int = 5):
     return rep.top_congested_zones(rep.congestion_by_hour_of_day(_kpis(spark, data_dir)), n)
 
 
+@job
+def top_congested_zones_by_date(spark, data_dir, n: int = 5):
+    """For each hour of each date, the ``n`` most congested zones, for daily operations reviews."""
+    return rep.top_congested_zones_by_date(_kpis(spark, data_dir), n)
+
+
 @job
 def congestion_heatmap(spark, data_dir):
     """Mean congestion per zone and hour of day, one column per hour, for the dashboard heatmap."""

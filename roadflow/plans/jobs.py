@@ -24,7 +24,7 @@ from roadflow.session import ensure_checkpoint_dir, run_dir
 from roadflow.sinks.files import read_alerts_csv, read_report_csv, write_alerts_csv, write_report_csv
 from roadflow.sinks.jdbc import read_jdbc, write_jdbc
 from roadflow.sinks.keyed import encode_keyed, publish_keyed
-from roadflow.sinks.tables import replace_table, upsert_partitions
+from roadflow.sinks.tables import read_if_exists, replace_table, upsert_partitions
 from roadflow.sources.catalog import register_files
 from roadflow.sources.lines import parse_lines
 from roadflow.sources.readings import read_readings_table, timed, with_event_time
@@ -106,7 +106,8 @@ def publish_kpis_db(spark, data_dir):
     names = _etl_into(spark, data_dir)
     db = run_dir(spark, "reporting-db")
     url = f"jdbc:derby:{db}/reporting;create=true"
-    return publish_kpis(spark, names["kpi"], url, "TRAFFIC_KPI", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    kpi_table = f"spark_catalog.{spark.catalog.currentDatabase()}.{names['kpi']}"
+    return publish_kpis(spark, kpi_table, url, "TRAFFIC_KPI", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
 
 
 # ------------------------------------------------------------------ exports
@@ -135,7 +136,7 @@ def export_critical_alerts_csv(spark, data_dir, flag: str = "CRITICAL"):
 def export_report_csv(spark, data_dir):
     """Export vehicles per hour as fully quoted CSV into a run folder and read it back."""
     report = rep.vehicles_per_hour(kpi_ops.zone_kpis(t.readings(spark, data_dir)))
-    return export_report(report, f"{run_dir(spark, 'report')}/vehicles_per_hour")
+    return export_report(report, f"{run_dir(spark, 'report')}/vehicles_per_hour").orderBy("hour_bucket")
 
 
 # ---------------------------------------------------------- incremental merge
@@ -164,7 +165,7 @@ def merge_batch(spark: SparkSession, new_readings: DataFrame, batch_id: str, sta
         .partitionBy("batch")
         .parquet(state_path)
     )
-    stored = spark.read.parquet(state_path)
+    stored = spark.read.schema(state.schema).parquet(state_path)
     touched = stored.where(F.col("batch") == F.lit(batch_id)).select(
         F.col("window_start").alias("_tw"), F.col("zone").alias("_tz")
     )
@@ -175,7 +176,8 @@ def merge_batch(spark: SparkSession, new_readings: DataFrame, batch_id: str, sta
     totals = affected.groupBy("window_start", "zone").agg(*kpi_ops.merge_aggs())
     rows = kpi_ops.kpis_from_state(totals).withColumn("window_date", F.to_date("window_start"))
     upsert_partitions(rows, kpi_path, ["window_start", "zone"], "window_date")
-    return spark.read.parquet(kpi_path).select(*KPI_COLUMNS)
+    merged = read_if_exists(spark, kpi_path)
+    return (merged if merged is not None else rows.where("false")).select(*KPI_COLUMNS)
 
 
 @job
@@ -252,9 +254,12 @@ def validate_into(readings: DataFrame, cameras: DataFrame, validated_table: str,
     )
     checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
     spark = readings.sparkSession
-    register_files(spark, validated_table, f"{path}/outcome=validated")
-    register_files(spark, quarantine_table, f"{path}/outcome=quarantine")
-    return spark.read.parquet(path).drop("outcome")
+    rows = checked.drop("outcome")
+    for table, outcome in ((validated_table, "validated"), (quarantine_table, "quarantine")):
+        folder = f"{path}/outcome={outcome}"
+        spark.createDataFrame([], rows.schema).write.mode("append").parquet(folder)  # there even if no reading has this outcome
+        register_files(spark, table, folder, schema=rows.schema)
+    return spark.read.schema(checked.schema).parquet(path).drop("outcome")
 
 
 @job

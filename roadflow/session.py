@@ -51,7 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
     which is then registered as the checkpoint directory.
     """
     global _LOCAL_BASE
-    base = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_BASE or spark.sparkContext.getCheckpointDir()
+    own = _LOCAL_BASE if _is_local(spark) else None
+    base = spark.conf.get(CHECKPOINT_CONF, None) or own or spark.sparkContext.getCheckpointDir()
     if base:
         return base.rstrip("/")
     if not _is_local(spark):

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.session import ensure_checkpoint_dir
+from roadflow.session import ensure_checkpoint_dir, run_dir
 
 
 def replace_table(df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
@@ -54,35 +54,42 @@ def upsert_partitions(touched: DataFrame, path: str, keys: list[str], partition_
     """
     spark = touched.sparkSession
     ensure_checkpoint_dir(spark)
-    touched = touched.persist()
-    try:
-        parts = [r[0] for r in touched.select(partition_col).distinct().collect()]
-        if not parts:
-            return
-        new_rows = touched.where(keep) if keep is not None else touched
-        existing = _read_if_exists(spark, path)
-        if existing is not None:
-            current = existing.where(F.col(partition_col).isin(parts))
-            probe = touched.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-            cond = None
-            for k in keys:
-                c = current[k].eqNullSafe(probe[f"_k_{k}"])
-                cond = c if cond is None else cond & c
-            survivors = current.join(probe, on=cond, how="left_anti")
-            new_rows = survivors.unionByName(new_rows.select(*survivors.columns))
-        result = new_rows.repartition(partition_col).checkpoint(eager=True)
-        (
-            result.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
-    finally:
-        touched.unpersist()
+    # Written once: the rows are used several times below, and a stream's stateful stage must not run again for each.
+    stored = run_dir(spark, "upsert")
+    touched.write.parquet(stored)
+    touched = spark.read.schema(touched.schema).parquet(stored)
+    parts = [r[0] for r in touched.select(partition_col).distinct().collect()]
+    if not parts:
+        return
+    new_rows = touched.where(keep) if keep is not None else touched
+    existing = read_if_exists(spark, path)
+    if existing is not None:
+        current = existing.where(F.col(partition_col).isin(parts))
+        probe = touched.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+        cond = None
+        for k in keys:
+            c = current[k].eqNullSafe(probe[f"_k_{k}"])
+            cond = c if cond is None else cond & c
+        survivors = current.join(probe, on=cond, how="left_anti")
+        new_rows = survivors.unionByName(new_rows.select(*survivors.columns))
+    result = new_rows.repartition(partition_col).checkpoint(eager=True)
+    (
+        result.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if the path is missing or has no files yet.
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    Any other failure to read it is raised, so that a table that cannot be
+    read just now is never taken for an empty one and overwritten.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -17,6 +17,9 @@ TEXT_KEYS = ["camera_id", "timestamp", "zone", "status"]
 INTEGER_KEYS = ["vehicle_count"]
 NUMBER_KEYS = ["avg_speed", "congestion_index"]
 
+# A JSON object may repeat a key; the last value counts.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -26,7 +29,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _variant(line: Column) -> Column:
-    return F.try_parse_json(line)
+    """The line's JSON value, or null if the line is not exactly one value that ends with a brace.
+
+    The parser stops after the first value and ignores what follows, so the
+    line is read as the only element of an array, where a second value or
+    stray text is an error.
+    """
+    elements = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    single = F.rtrim(line, F.lit(" \t\r\n")).endswith("}") & F.try_variant_get(elements, "$[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(elements, "$[0]", "variant"))
 
 
 def is_object(variant: Column) -> Column:
@@ -62,6 +73,7 @@ def _typed_field(variant: Column, key: str, spark_type: str) -> Column:
 
 
 def with_variant(lines: DataFrame) -> DataFrame:
+    lines.sparkSession.conf.set(REPEATED_KEYS, "true")
     """Attach the parsed line (``_v``) and whether it is a JSON object (``_is_object``)."""
     return lines.withColumn("_v", _variant(F.col("line"))).withColumn("_is_object", is_object(F.col("_v")))
 

@@ -62,11 +62,16 @@ def stream_critical_alerts(spark: SparkSession, source: str, out_dir: str, max_f
 
 def stream_append_zone_kpis(spark: SparkSession, source: str, out_dir: str, max_files: int = 1,
                             watermark: str = "4 hours") -> DataFrame:
-    """Emit final 5-minute zone windows to ``out_dir/final`` once the watermark passes them."""
+    """Emit final 5-minute zone windows to ``out_dir/final`` once the watermark passes them.
+
+    Readings stamped far ahead of their arrival go to ``out_dir/ahead``.
+    """
     _prepare(spark)
     out = f"{out_dir}/final"
     run_to_end(sk.append_final_kpis(line_stream(spark, source, max_files), out,
                                     f"{out_dir}/_checkpoints/final", watermark))
+    run_to_end(sk.set_aside_readings(line_stream(spark, source, max_files), f"{out_dir}/ahead",
+                                     f"{out_dir}/_checkpoints/ahead"))
     return spark.read.parquet(out)
 
 

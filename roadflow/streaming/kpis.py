@@ -34,10 +34,10 @@ def zone_window_state(lines: DataFrame, watermark: str | None = None) -> DataFra
     rows = timed(typed)
     if watermark:
         rows = rows.withWatermark("event_time", watermark)
-        window = F.window("event_time", "5 minutes").start
-    else:
-        window = floor_time("event_time", FIVE_MINUTES)
-    return rows.groupBy(window.alias("window_start"), "zone").agg(*state_aggs())
+        # The watermark follows the window itself; a column taken from it would lose it.
+        state = rows.groupBy(F.window("event_time", "5 minutes").alias("_w"), "zone").agg(*state_aggs())
+        return state.withColumn("window_start", F.col("_w.start")).drop("_w")
+    return rows.groupBy(floor_time("event_time", FIVE_MINUTES).alias("window_start"), "zone").agg(*state_aggs())
 
 
 def _dated(kpis: DataFrame) -> DataFrame:
@@ -82,6 +82,26 @@ def read_kpi_table(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*KPI_COLUMNS)
 
 
+def _timed_lines(lines: DataFrame) -> DataFrame:
+    typed, _ = parse_lines(lines)
+    return timed(typed)
+
+
+def _far_ahead(minutes: int):
+    return F.col("event_time") > F.col("landed_at") + F.expr(f"INTERVAL {minutes} MINUTES")
+
+
+def set_aside_readings(lines: DataFrame, out_path: str, checkpoint: str, max_ahead_minutes: int = 240):
+    """Writer storing the readings stamped too far ahead of their arrival for ``append_final_kpis``, as they are."""
+    return (
+        _timed_lines(lines).where(_far_ahead(max_ahead_minutes))
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint)
+    )
+
+
 def append_final_kpis(lines: DataFrame, out_path: str, checkpoint: str, watermark: str = "4 hours",
                       max_ahead_minutes: int = 240):
     """Writer emitting each 5-minute zone window once, final, after the event-time watermark passes it.
@@ -89,12 +109,10 @@ def append_final_kpis(lines: DataFrame, out_path: str, checkpoint: str, watermar
     Readings behind the watermark are dropped by design.  A reading stamped
     more than ``max_ahead_minutes`` ahead of its arrival (a wrong camera
     clock, e.g. a year in the future) would drag the watermark forward and
-    discard everything after it, so such readings are kept out of this view.
+    discard everything after it, so such readings are kept out of this view;
+    ``set_aside_readings`` stores them.
     """
-    typed, _ = parse_lines(lines)
-    rows = timed(typed).where(
-        F.col("event_time") <= F.col("landed_at") + F.expr(f"INTERVAL {max_ahead_minutes} MINUTES")
-    )
+    rows = _timed_lines(lines).where(~_far_ahead(max_ahead_minutes))
     state = (
         rows.withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", "5 minutes").alias("_w"), "zone")

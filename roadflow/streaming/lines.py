@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.functions.time import parse_event_time
 from roadflow.schemas import LINE_META
 from roadflow.session import ensure_checkpoint_dir
-from roadflow.sinks.tables import upsert_partitions
+from roadflow.sinks.tables import read_if_exists, upsert_partitions
 from roadflow.sources.lines import parse_lines
 
 
@@ -77,11 +76,10 @@ def first_deliveries(out_path: str, bucket_width: int = 10_000_000):
             F.floor(F.col("record_seq") / F.lit(bucket_width)).cast("long").alias("seq_range"),
         ).checkpoint(eager=True)
         ranges = [r[0] for r in first.select("seq_range").distinct().collect()]
-        try:
-            kept = spark.read.parquet(out_path).where(F.col("seq_range").isin(ranges)).select("record_seq")
+        written, fresh = read_if_exists(spark, out_path), first
+        if written is not None:
+            kept = written.where(F.col("seq_range").isin(ranges)).select("record_seq")
             fresh = first.join(kept, on="record_seq", how="left_anti")
-        except AnalysisException:
-            fresh = first
         fresh.write.mode("append").partitionBy("seq_range").parquet(out_path)
 
     return apply
