@@ -18,6 +18,7 @@ from roadflow.llm.common import materialize, text_of
 
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"  # in a text, this string is one token: the vocabulary's last
 _DOCS = 500  # documents whose ids a task holds at a time
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -36,7 +37,7 @@ def load_encoding(ranks_path: str):
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def tokenize(docs: DataFrame, ranks_path: str, end_id: int, size: int, keep_ids: bool = False) -> DataFrame:
@@ -59,7 +60,7 @@ def tokenize(docs: DataFrame, ranks_path: str, end_id: int, size: int, keep_ids:
         for batch in parts:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encoding.encode_ordinary(text), end_id], "<u4")
+                ids = np.array([*encoding.encode(text, allowed_special="all"), end_id], "<u4")
                 start, number = 0, 0
                 while start < len(ids):
                     part = ids[start : start + ((len(ids) - start) % size or size)]

@@ -39,7 +39,6 @@ def test_best_fit_equals_placing_one_by_one(lengths):
 
 def test_pieces_hold_all_ids(docs, no_docs):
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    model.encode_special_tokens = True
     rows = packing.pack(docs, size=64, keep_ids=True).collect()
     got = Counter((r.doc_id, r.piece, r.start, tuple(r.ids), r.ids_crc32) for r in rows)
     want = Counter()
@@ -55,3 +54,11 @@ def test_pieces_hold_all_ids(docs, no_docs):
         ends[r.sequence_id] += r.length
     assert max(ends.values()) <= 64
     assert packing.pack(no_docs).count() == 0
+
+
+def test_end_of_text_in_a_text_is_one_token():
+    folder = os.environ["TOKENIZER_DIR"]
+    model = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encoding = packing.load_encoding(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    for text in ["", "a <|endoftext|> b", "<|endoftext|><|endoftext|>\n\n é", "<|endoftext|"]:
+        assert encoding.encode(text, allowed_special="all") == model.encode(text, add_special_tokens=False).ids
