@@ -10,6 +10,8 @@ and streaming or incremental runs can merge it batch by batch.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,6 +142,33 @@ def kpis_from_state(state: DataFrame, seconds: int = FIVE_MINUTES,
     return finish_kpis(state, "zone", seconds, threshold).select(*KPI_COLUMNS)
 
 
+def kpi_changes(readings: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """The KPI rows that readings landed from ``cutoff`` on added or changed, with ``change``: insert or update.
+
+    One pass sums the readings before and from the cutoff apart.  Means are
+    compared as fractions of whole numbers, so rounding is never a change.
+    """
+    landed = with_event_time(readings).withColumn("_old", F.col("landed_at") < F.lit(cutoff).cast("timestamp"))
+    parts = window_state(landed, ["zone", "_old"])
+    state = parts.groupBy("window_start", "zone").agg(
+        *merge_aggs(), *(F.sum(F.when(F.col("_old"), F.col(c))).alias(f"_old_{c}") for c in STATE_COLUMNS))
+
+    def same_mean(total: str, count: str) -> Column:
+        now, before = F.col(count), F.col(f"_old_{count}")
+        wide = [F.col(c).cast("decimal(19,0)") for c in (total, f"_old_{count}", f"_old_{total}", count)]
+        return F.when((now > 0) & (before > 0), wide[0] * wide[1] == wide[2] * wide[3]).otherwise(now == before)
+
+    same = (same_mean("speed_sum", "speed_n") & same_mean("index_sum", "index_n")
+            & F.col("vehicles").eqNullSafe(F.col("_old_vehicles")))  # the flag follows from the mean index
+    change = F.when(F.col("_old_readings").isNull(), "insert").when(~same, "update")
+    changed = state.withColumn("change", change).where("change is not null")
+    end = add_seconds("window_start", FIVE_MINUTES)
+    return changed.select(
+        "zone", avg_speed_col().alias("avg_speed"), F.col("vehicles").alias("vehicle_count_total"),
+        avg_index_col().alias("rolling_congestion_index"), flag_col().alias("critical_flag"), "window_start",
+        end.alias("window_end"), "change")
+
+
 def camera_kpis(readings: DataFrame, minutes: int = 5, threshold: float = WINDOW_CRITICAL_ABOVE) -> DataFrame:
     """Per camera and tumbling window: reading count, mean speed, total vehicles, mean congestion, flag."""
     seconds = minutes * 60
@@ -162,7 +191,11 @@ def hourly_congestion(readings: DataFrame) -> DataFrame:
     Averaging the readings (not the 5-minute means) keeps every reading at
     the same weight.
     """
-    state = window_state(with_event_time(readings), ["zone"], ONE_HOUR)
+    return hourly_from_state(window_state(with_event_time(readings), ["zone"], ONE_HOUR))
+
+
+def hourly_from_state(state: DataFrame) -> DataFrame:
+    """Hourly congestion rows from hourly state."""
     return state.select(
         "zone",
         avg_index_col().alias("hourly_congestion"),

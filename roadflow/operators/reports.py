@@ -23,6 +23,7 @@ from roadflow.operators.kpis import (
     merge_aggs,
     window_state,
 )
+from roadflow.sinks.tables import store
 from roadflow.sources.readings import with_event_time
 
 
@@ -231,17 +232,9 @@ def daily_zone_summary(readings: DataFrame) -> DataFrame:
 
 def day_over_day_change(daily: DataFrame) -> DataFrame:
     """Each zone's daily vehicles next to the previous calendar day's (null when that day has no row)."""
-    prev = daily.select(
-        F.col("zone").alias("_zone"),
-        F.date_add("event_date", 1).alias("_date"),
-        F.col("vehicles").alias("prev_vehicles"),
-    )
-    joined = daily.join(
-        prev,
-        on=(daily["zone"].eqNullSafe(prev["_zone"])) & (daily["event_date"] == prev["_date"]),
-        how="left",
-    )
-    return joined.select(
+    days = Window.partitionBy("zone").orderBy("event_date")
+    adjacent = F.lag("event_date").over(days) == F.date_sub("event_date", 1)
+    return daily.withColumn("prev_vehicles", F.when(adjacent, F.lag("vehicles").over(days))).select(
         "zone",
         "event_date",
         "vehicles",
@@ -383,6 +376,7 @@ def fill_empty_windows(kpis: DataFrame, start: dt.datetime, end: dt.datetime,
     in_span = kpis.where(
         (F.col("window_start") >= start_ts) & (F.col("window_start") < end_ts) & F.col("zone").isNotNull()
     )
+    in_span = store(in_span, "series-windows")  # used for the zones and for the values
     zones = in_span.select("zone").distinct()
     days = zones.withColumn(
         "_day", F.explode(F.sequence(F.date_trunc("day", start_ts), end_ts, F.expr("INTERVAL 1 DAY")))

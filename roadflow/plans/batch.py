@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import cameras as cam_ops
+from roadflow.operators import curation
 from roadflow.operators import forecast as fc
+from roadflow.operators import incidents
 from roadflow.operators import kpis as kpi_ops
 from roadflow.operators import quality as q_ops
 from roadflow.operators import reports as rep
@@ -30,6 +32,9 @@ SERIES_END = dt.datetime(2026, 3, 30, tzinfo=UTC)
 # Forecast cut: the week from 23 March 2026 is predicted from the weeks before it.
 FORECAST_CUT = dt.datetime(2026, 3, 23, tzinfo=UTC)
 
+# The change feed reports what readings landed from 16 March 2026 on changed.
+FEED_CUTOFF = dt.datetime(2026, 3, 16, tzinfo=UTC)
+
 
 def _kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_ops.zone_kpis(t.readings(spark, data_dir))
@@ -222,6 +227,24 @@ def congestion_forecast(spark, data_dir, cut: dt.datetime = FORECAST_CUT):
     return fc.seasonal_forecast(kpi_ops.hourly_congestion(t.readings(spark, data_dir)), cut)
 
 
+@job
+def zone_incident_windows(spark, data_dir):
+    """Hours where one zone's congestion jumps while the other zones stay level: incidents, not rush hours."""
+    return incidents.zone_incident_windows(t.readings(spark, data_dir))
+
+
+@job
+def alert_timeliness(spark, data_dir):
+    """When each critical window's alert first rose as readings came in, how late, and whether it held."""
+    return incidents.alert_timeliness(t.readings(spark, data_dir))
+
+
+@job
+def kpi_change_feed(spark, data_dir, cutoff: dt.datetime = FEED_CUTOFF):
+    """The KPI rows that readings landed from ``cutoff`` on added or changed, for a reporting database."""
+    return kpi_ops.kpi_changes(t.readings(spark, data_dir), cutoff)
+
+
 # --------------------------------------------------------------- statistics
 
 
@@ -349,6 +372,18 @@ def camera_metadata_conflicts(spark, data_dir):
     return cam_ops.metadata_conflicts(t.cameras(spark, data_dir))
 
 
+@job
+def camera_dimension(spark, data_dir):
+    """One listing per camera, conflicts settled by the zone that the camera's readings name."""
+    return curation.camera_dimension(t.cameras(spark, data_dir), t.readings(spark, data_dir))
+
+
+@job
+def camera_peer_comparison(spark, data_dir):
+    """Each camera's congestion beside that of other cameras in the same zone and 5 minutes."""
+    return incidents.camera_peer_comparison(t.readings(spark, data_dir))
+
+
 # ------------------------------------------------------------------ quality
 
 

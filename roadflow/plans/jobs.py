@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators import kpis as kpi_ops
+from roadflow.operators.curation import curate
 from roadflow.operators import quality as q_ops
 from roadflow.operators import reports as rep
 from roadflow.plans import tables as t
@@ -24,7 +25,7 @@ from roadflow.session import ensure_checkpoint_dir, run_dir
 from roadflow.sinks.files import read_alerts_csv, read_report_csv, write_alerts_csv, write_report_csv
 from roadflow.sinks.jdbc import read_jdbc, write_jdbc
 from roadflow.sinks.keyed import encode_keyed, publish_keyed
-from roadflow.sinks.tables import read_if_exists, replace_table, upsert_partitions
+from roadflow.sinks.tables import read_if_exists, replace_table, store, upsert_partitions
 from roadflow.sources.catalog import register_files
 from roadflow.sources.lines import parse_lines
 from roadflow.sources.readings import read_readings_table, timed, with_event_time
@@ -52,8 +53,10 @@ def run_etl(spark: SparkSession, raw_table: str, kpi_table: str, hourly_table: s
     export always agrees with the table.  Re-running gives the same outputs.
     """
     raw = read_readings_table(spark, raw_table)
-    replace_table(kpi_ops.zone_kpis(raw), kpi_table, kpi_path)
-    replace_table(kpi_ops.hourly_congestion(raw), hourly_table, hourly_path)
+    state = store(kpi_ops.window_state(with_event_time(raw), ["zone"]), "window-state")  # the only pass over the raw table
+    replace_table(kpi_ops.kpis_from_state(state), kpi_table, kpi_path)
+    hourly = kpi_ops.rollup_state(state, ["zone"], kpi_ops.ONE_HOUR)
+    replace_table(kpi_ops.hourly_from_state(hourly), hourly_table, hourly_path)
     written = spark.table(kpi_table)
     write_alerts_csv(written.where(F.col("critical_flag") == F.lit(flag)), alerts_path)
     return spark.table(kpi_table).select(*KPI_COLUMNS)
@@ -283,6 +286,23 @@ def scan_json_readings(spark, data_dir):
     return scan_lines_into(t.lines(spark, data_dir), f"{run_dir(spark, 'scan')}/quarantine")
 
 
+def curate_into(readings: DataFrame, curated_table: str, quarantine_table: str, path: str) -> DataFrame:
+    """Write the curated table, and distinct readings without an event time, unchanged, to a quarantine table.
+
+    Returns the curated table.
+    """
+    distinct = store(q_ops.dedupe_readings(readings), "distinct-readings")
+    untimed = with_event_time(distinct).where("event_time is null").drop("event_time")
+    replace_table(untimed, quarantine_table, f"{path}/quarantine")
+    return replace_table(curate(distinct), curated_table, f"{path}/curated")
+
+
+@job
+def curated_readings(spark, data_dir):
+    """Each distinct reading once, typed, with one spelling per zone and without impossible measures."""
+    return curate_into(t.readings(spark, data_dir), _name("curated_readings"), _name("untimed_readings"), run_dir(spark, "curated"))
+
+
 # ------------------------------------------------------------- keyed records
 
 

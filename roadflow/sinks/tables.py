@@ -40,6 +40,13 @@ def _supports_replace(spark: SparkSession, name: str) -> bool:
     return spark.conf.get(f"spark.sql.catalog.{parts[0]}", None) is not None
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new folder in the shared folder and read back, for results that are used several times."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def upsert_partitions(touched: DataFrame, path: str, keys: list[str], partition_col: str,
                       keep=None) -> None:
     """Upsert rows into a partitioned Parquet table, rewriting only the partitions they touch.
@@ -55,9 +62,7 @@ def upsert_partitions(touched: DataFrame, path: str, keys: list[str], partition_
     spark = touched.sparkSession
     ensure_checkpoint_dir(spark)
     # Written once: the rows are used several times below, and a stream's stateful stage must not run again for each.
-    stored = run_dir(spark, "upsert")
-    touched.write.parquet(stored)
-    touched = spark.read.schema(touched.schema).parquet(stored)
+    touched = store(touched, "upsert")
     parts = [r[0] for r in touched.select(partition_col).distinct().collect()]
     if not parts:
         return
