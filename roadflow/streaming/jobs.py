@@ -9,9 +9,14 @@ them, taking only files that arrived since.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.operators.kpis import zone_kpis
 from roadflow.session import ensure_checkpoint_dir, use_utc
+from roadflow.sinks.tables import replace_table
+from roadflow.sources.readings import read_readings_table
 from roadflow.streaming import kpis as sk
 from roadflow.streaming import landing
 from roadflow.streaming import lines as sl
@@ -31,6 +36,19 @@ def land_reading_stream(spark: SparkSession, source: str, out_dir: str, max_file
     return landing.read_landed(spark, raw).select("source_file", "line_no", "record_seq", "landed_at", "line")
 
 
+def landing_to_kpis(spark: SparkSession, source: str, out_dir: str, max_files: int = 1) -> DataFrame:
+    """Land delivered lines, register them as the typed raw table, and replace the KPI table built from it.
+
+    Returns the KPI table, read by its three-part name.  The tables are named
+    after ``out_dir``; calling again without new lines gives the same table.
+    """
+    land_reading_stream(spark, source, out_dir, max_files)
+    name = re.sub(r"\W", "_", out_dir.rstrip("/").rsplit("/", 1)[-1])
+    landing.register_landed_readings(spark, f"raw_{name}", f"{out_dir}/raw")
+    replace_table(zone_kpis(read_readings_table(spark, f"raw_{name}")), f"kpis_{name}", f"{out_dir}/kpis")
+    return spark.table(f"spark_catalog.{spark.catalog.currentDatabase()}.kpis_{name}")
+
+
 def stream_parsed_readings(spark: SparkSession, source: str, out_dir: str, max_files: int = 1) -> DataFrame:
     """Parse lines into the typed table ``out_dir/typed``; non-objects go to ``out_dir/quarantine``."""
     _prepare(spark)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.schemas import LINES
+from roadflow.sources.lines import parse_lines
 
 # Arrival times keep their microseconds in the landed JSON.
 LANDED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -32,3 +33,14 @@ def land_lines(lines: DataFrame, raw_path: str, checkpoint: str):
 def read_landed(spark: SparkSession, raw_path: str) -> DataFrame:
     """The landed raw zone (committed files only), with the declared schema."""
     return spark.read.schema(LINES).option("timestampFormat", LANDED_TIME_FORMAT).json(raw_path)
+
+
+def register_landed_readings(spark: SparkSession, name: str, raw_path: str) -> DataFrame:
+    """Register the landed raw zone as a typed raw table: one row per landed line that is a JSON object.
+
+    The table is a view of this session over the landed files, so it shows
+    what has been landed when it is read; other lines give no row.
+    """
+    typed, _ = parse_lines(read_landed(spark, raw_path))
+    typed.createOrReplaceTempView(name)
+    return spark.table(name)
