@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roadflow.functions.measures import INDEX_SCALE, SPEED_SCALE, exact_mean, scaled
 from roadflow.functions.status import WINDOW_CRITICAL_ABOVE, window_flag
 from roadflow.functions.time import add_seconds, floor_time
-from roadflow.operators.joins import small_side
+from roadflow.operators.joins import is_small
 from roadflow.schemas import HOURLY_COLUMNS, KPI_COLUMNS
 from roadflow.sources.readings import with_event_time
 
@@ -235,12 +235,17 @@ def kpis_by_metadata_zone(readings: DataFrame, camera_zones: DataFrame, minutes:
                           threshold: float = WINDOW_CRITICAL_ABOVE) -> DataFrame:
     """5-minute KPIs grouped by each camera's listed zone instead of the zone a reading names.
 
-    Readings are reduced to (window, camera) state before the join, so the
-    join sees one row per camera and window rather than every reading; a
-    camera without a metadata zone lands in the null group.
+    A camera list that can be broadcast gives every reading its zone in place,
+    and one row per window and zone is shuffled.  With a longer list, readings
+    are first reduced to one row per camera and window, which the join then
+    shuffles.  A camera without a metadata zone lands in the null group.
     """
     seconds = minutes * 60
-    per_camera = window_state(with_event_time(readings), ["camera_id"], seconds)
-    joined = per_camera.join(small_side(camera_zones), on="camera_id", how="left")
-    state = joined.groupBy("window_start", F.col("metadata_zone").alias("zone")).agg(*merge_aggs())
+    timed = with_event_time(readings)
+    if is_small(camera_zones):
+        placed = timed.join(F.broadcast(camera_zones), on="camera_id", how="left")
+        state = window_state(placed, ["metadata_zone"], seconds).withColumnRenamed("metadata_zone", "zone")
+    else:
+        joined = window_state(timed, ["camera_id"], seconds).join(camera_zones, on="camera_id", how="left")
+        state = joined.groupBy("window_start", F.col("metadata_zone").alias("zone")).agg(*merge_aggs())
     return finish_kpis(state, "zone", seconds, threshold).select(*KPI_COLUMNS)
