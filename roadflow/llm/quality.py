@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,14 +126,32 @@ def train(profiled: DataFrame, most: int = 20_000, seed: int = 0) -> tuple[np.nd
     return fit(list(sample["bag"]), sample["votes"].map(good).to_numpy(float))
 
 
-def _score(weights: np.ndarray, bias: float):
+def _bag_score(weights: np.ndarray, bias: float) -> Callable[[Iterable[int]], float]:
     used = {int(f): float(weights[f]) for f in np.flatnonzero(weights)}
+    return lambda bag: float(sigmoid(bias + sum(used.get(int(f), 0.0) for f in bag)))
+
+
+def _score_bags(bags: Column, weights: np.ndarray, bias: float) -> Column:
+    of = _bag_score(weights, bias)
+
+    @F.pandas_udf("double")
+    def score(batch: pd.Series) -> pd.Series:
+        return pd.Series([of(bag) for bag in batch], dtype="float64")
+
+    return score(bags)
+
+
+def _score_texts(texts: Column, weights: np.ndarray, bias: float) -> Column:
+    """Profile and score in one function, so that a task needs one Python worker, not one for each."""
+    of = _bag_score(weights, bias)
 
     @F.pandas_udf("double")
-    def score(bags: pd.Series) -> pd.Series:
-        return pd.Series([float(sigmoid(bias + sum(used.get(int(f), 0.0) for f in bag))) for bag in bags], dtype="float64")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        shapes: dict[str, str] = {}
+        for batch in batches:
+            yield pd.Series([of(profile(t, shapes)[1]) for t in batch], dtype="float64")
 
-    return score
+    return score(texts)
 
 
 def score_quality(docs: DataFrame, most: int = 20_000, seed: int = 0) -> DataFrame:
@@ -145,12 +163,11 @@ def score_quality(docs: DataFrame, most: int = 20_000, seed: int = 0) -> DataFra
     """
     profiled = materialize(docs.select("doc_id", profiles(text_of("text")).alias("of")).select("doc_id", "of.*"), "profiles")
     weights, bias = train(profiled, most, seed)
-    return profiled.select("doc_id", "votes", _score(weights, bias)("bag").alias("score"))
+    return profiled.select("doc_id", "votes", _score_bags(F.col("bag"), weights, bias).alias("score"))
 
 
 def keep_good(docs: DataFrame, least: float = 0.5, most: int = 20_000, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` that score at least ``least``, with all their columns."""
     profiled = materialize(docs.select("doc_id", profiles(text_of("text")).alias("of")).select("doc_id", "of.*"), "profiles")
     weights, bias = train(profiled, most, seed)
-    scored = docs.select(F.struct("*").alias("row"), profiles(text_of("text"))["bag"].alias("bag"))
-    return scored.where(_score(weights, bias)("bag") >= least).select("row.*")
+    return docs.where(_score_texts(text_of("text"), weights, bias) >= least)

@@ -25,6 +25,8 @@ def test_quality_agrees_with_labels_it_never_saw(spark, docs, no_docs):
     scored = quality.score_quality(texts).join(labels, "doc_id").select("score", "quality").toPandas()
     kept = scored["score"] >= 0.5
     assert kept[scored["quality"] == 1].mean() > 0.98 and kept[scored["quality"] == 0].mean() < 0.05
+    good = texts.join(quality.score_quality(texts).where("score >= 0.5"), "doc_id", "left_semi")
+    assert sorted(r.doc_id for r in quality.keep_good(texts).select("doc_id").collect()) == sorted(r.doc_id for r in good.select("doc_id").collect())
     assert quality.score_quality(docs).count() == docs.count()
     assert quality.keep_good(docs).columns == docs.columns and quality.keep_good(no_docs).count() == 0
 
