@@ -23,7 +23,7 @@ from roadflow.plans.tables import job
 from roadflow.schemas import KPI_COLUMNS, KPIS, READINGS
 from roadflow.session import ensure_checkpoint_dir, run_dir
 from roadflow.sinks.files import read_alerts_csv, read_report_csv, write_alerts_csv, write_report_csv
-from roadflow.sinks.jdbc import read_jdbc, write_jdbc
+from roadflow.sinks.jdbc import CONNECTIONS, read_jdbc, write_jdbc
 from roadflow.sinks.keyed import encode_keyed, publish_keyed
 from roadflow.sinks.tables import read_if_exists, replace_table, store, upsert_partitions
 from roadflow.sources.catalog import register_files
@@ -91,7 +91,7 @@ def etl_zone_kpis(spark, data_dir):
 
 
 def publish_kpis(spark: SparkSession, kpi_table: str, url: str, target_table: str,
-                 properties: dict[str, str] | None = None, num_partitions: int | None = None,
+                 properties: dict[str, str] | None = None, num_partitions: int = CONNECTIONS,
                  column_types: str | None = None) -> DataFrame:
     """Copy the KPI table, read by catalog name, over JDBC, replacing the target table.
 
@@ -99,7 +99,7 @@ def publish_kpis(spark: SparkSession, kpi_table: str, url: str, target_table: st
     """
     kpis = spark.table(kpi_table).select(*KPI_COLUMNS)
     write_jdbc(kpis, url, target_table, properties, column_types, num_partitions)
-    back = read_jdbc(spark, url, target_table, properties)
+    back = read_jdbc(spark, url, target_table, properties, "window_start", kpis, num_partitions)
     return back.select(*KPI_COLUMNS)
 
 

@@ -98,7 +98,9 @@ def test_publish_replaces_database_table(spark):
     stale = k.limit(1).withColumn("zone", F.lit("stale"))
     stale.write.jdbc(url, "KPI_TEST", mode="overwrite", properties=props)
     jobs.publish_kpis(spark, "kpi_publish_test", url, "KPI_TEST", props)
-    second = jobs.publish_kpis(spark, "kpi_publish_test", url, "KPI_TEST", props).collect()
+    back = jobs.publish_kpis(spark, "kpi_publish_test", url, "KPI_TEST", props)
+    second = back.collect()
+    assert back.rdd.getNumPartitions() > 1
     assert sorted(second, key=_key) == sorted(k.collect(), key=_key)
 
 
