@@ -11,6 +11,7 @@ _PLACE_BITS = 24
 _PLACE = (1 << _PLACE_BITS) - 1
 _BIN_BITS = 6
 BINS = 1 << _BIN_BITS
+_AGAIN = 1 << 57  # the bit below the bin: set in second draws, which so come after the first
 MAX_CELLS = 4096
 
 
@@ -20,10 +21,13 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     The k-mers are pairs of neighbouring words (a text of one word has that
     word alone); repeats of a k-mer are numbered, so each occurrence counts on
     its own.  A hash deals the occurrences into ``BINS`` bins, and every bin
-    keeps its two smallest.  Their hash in text order is the bin's sketch: it
-    survives only where both k-mers and their order do, which is what ties the
-    fingerprint to edit distance.  The result is an array of one number per
-    bin in use, the bin in the high bits.  Equal texts have equal fingerprints.
+    keeps its two smallest.  A bin that was dealt fewer, as most are in a short
+    text, fills up from all occurrences by a hash of its own; so each bin ranks
+    all k-mers in one fixed order, whatever the length of the text.  The hash of
+    the two in text order is the bin's sketch: it survives only where both
+    k-mers and their order do, which is what ties the fingerprint to edit
+    distance.  The result is an array of ``BINS`` numbers, the bin in the high
+    bits.  Equal texts have equal fingerprints.
 
     Hash and place of a k-mer share one number, so that plain sorts of numbers
     do the selection; places are told apart up to 16 million words.
@@ -47,7 +51,7 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     runs = grams.select(*kept, "_grams", F.filter(every, lambda i: (i == 0) | (kmer(i - 1) != kmer(i))).alias("_runs"))
 
     def numbered(gram: Column, occurrence: Column) -> Column:
-        return packed(F.xxhash64(F.shiftright(gram, _PLACE_BITS), occurrence), gram)
+        return packed(F.xxhash64(F.shiftright(gram, _PLACE_BITS), occurrence).bitwiseAND(F.lit(~_AGAIN)), gram)
 
     with_repeats = F.flatten(F.transform("_runs", lambda start, k: F.transform(
         F.slice("_grams", start + 1, F.coalesce(F.get("_runs", k + 1), F.size("_grams")) - start), numbered)))
@@ -59,7 +63,18 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
         return F.shiftrightunsigned(value, 64 - _BIN_BITS)
 
     smallest = F.filter("_drawn", lambda x, i: (i < 2) | (bin_of(F.get("_drawn", i - 2)) != bin_of(x)))
-    least = drawn.select(*kept, smallest.alias("_least"))
+    dealt = drawn.select(*kept, "_drawn", smallest.alias("_dealt"))
+
+    def ranked(value: Column, lacking: Column) -> Column:
+        """The rank of an occurrence in a bin that lacks one: as dealt if it is there, else by the bin's own hash."""
+        own = F.shiftrightunsigned(F.xxhash64(F.shiftright(value, _PLACE_BITS), lacking), _BIN_BITS + 1)
+        again = packed(own.bitwiseOR(F.shiftleft(lacking, 64 - _BIN_BITS)).bitwiseOR(F.lit(_AGAIN)), value)
+        return F.when(bin_of(value) == lacking, value).otherwise(again)
+
+    full = F.transform(F.filter("_dealt", lambda x, i: bin_of(F.get("_dealt", i - 1)) == bin_of(x)), bin_of)
+    lacking = F.array_except(F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long")), full)
+    filled = F.flatten(F.transform(lacking, lambda b: F.slice(F.sort_array(F.transform("_drawn", lambda x: ranked(x, b))), 1, 2)))
+    least = dealt.select(*kept, F.sort_array(F.array_union("_dealt", filled)).alias("_least"))
 
     def sketch(i: Column) -> Column:
         one, two = F.get("_least", i), F.get("_least", i + 1)
@@ -75,11 +90,8 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the bins used by either fingerprint whose sketches agree, 0 to 1."""
-    def bins(x):
-        return F.transform(x, lambda v: F.shiftright(v, 24))
-
-    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(bins(a), bins(b)))
+    """Share of the bins whose sketches agree, 0 to 1."""
+    return F.size(F.array_intersect(a, b)) / BINS
 
 
 def as_text(fingerprint: Column) -> Column:

@@ -48,6 +48,20 @@ def test_fingerprints_follow_edits(spark, docs, no_docs):
     assert order_minhash.edit_fingerprints(no_docs).count() == 0
 
 
+def test_moved_halves_show_in_short_texts(spark):
+    rows = [(n, " ".join(f"w{k}x{i}" for i in range(n)), " ".join(f"w{k}x{i}" for i in [*range(n // 2, n), *range(n // 2)]))
+            for n in (20, 40, 80) for k in range(40)]
+    pairs = spark.createDataFrame([*rows, (2, "a b", "a b"), (3, "a b c", "b c a b")], "n int, a string, b string")
+    for name in "ab":
+        pairs = order_minhash.with_fingerprint(pairs, name, f"{name}_print")
+    near = {n: [] for n in (2, 3, 20, 40, 80)}
+    for r in pairs.select("n", F.size("a_print").alias("bins"), order_minhash.likeness(F.col("a_print"), F.col("b_print")).alias("near")).collect():
+        assert r.bins == order_minhash.BINS
+        near[r.n].append(r.near)
+    assert all(0.3 < np.mean(near[n]) < 0.55 for n in (20, 40, 80))
+    assert near[2] == [1] and near[3][0] < 1
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = {i: rng.normal(size=8).round(2).tolist() for i in range(120)} | {7: None, 9: [float("nan")] * 8, 11: [None] * 8}
