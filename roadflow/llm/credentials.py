@@ -34,9 +34,12 @@ KINDS = [
          r"""(?i:\b(client_?id|user_?name|user|account|login))["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]+)""", 3),
     Kind("endpoint", "endpoint", False, ("://",),
          r"""()(?i:\b(?:https?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)://)([^\x00-\x20"'<>|]+)""", 3),
+    # The name and the password inside an address.
+    Kind("user", "identifier", False, ("://",), r"""(://)([^\x00-\x20"'<>|/?#@:]++)(?=:[^\x00-\x20"'<>|/?#]+@)""", 1),
+    Kind("password", "secret", False, ("://",), r"""(://[^\x00-\x20"'<>|/?#@:]*+:)([^\x00-\x20"'<>|/?#]+)(?=@)""", 1),
 ]
-# What must stand near a weak part of each role before it is reported.
-NEEDS = {"secret": ["identifier"], "identifier": ["secret"], "endpoint": ["identifier", "secret"]}
+# How many of which roles must stand near a weak part of each role before it is reported.
+NEEDS = {"secret": (1, ["identifier", "endpoint"]), "identifier": (1, ["secret"]), "endpoint": (2, ["identifier", "secret"])}
 
 
 def _matches(text: Column, kind: Kind) -> Column:
@@ -60,8 +63,9 @@ def secret_spans(keyed: DataFrame, reach: int = 256) -> DataFrame:
 
     Returns ``key, kind, order, base, start, end``, offsets in characters, end
     exclusive.  Weak parts are kept where a complementary part starts within
-    ``reach`` characters: a random-looking string near an account, an account
-    near a secret, an address near both.  Parts of one role are summed up per
+    ``reach`` characters: a random-looking string near an account or an address,
+    an account near a secret, an address near both.  A random-looking string
+    inside an address is mostly a path, so only an account completes it.  Parts of one role are summed up per
     stretch of ``reach`` characters, so a candidate is compared with three
     stretches, not with every part of its text.
     """
@@ -77,18 +81,21 @@ def secret_spans(keyed: DataFrame, reach: int = 256) -> DataFrame:
     before = F.max(F.when(F.col("base"), F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     after = F.min(F.when(F.col("base"), F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
     covered = F.coalesce(before > F.col("start"), F.lit(False)) | F.coalesce(after < F.col("end"), F.lit(False))
-    parts = materialize(parts.withColumn("covered", covered).where("base or not covered").drop("covered"), "secret-parts")
+    address = F.max(F.when(F.col("role") == "endpoint", F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    path = (F.col("kind") == "secret") & F.coalesce(address > F.col("start"), F.lit(False))
+    parts = materialize(parts.withColumn("covered", covered).withColumn("path", path).where("base or not covered").drop("covered"), "secret-parts")
 
     stretch = F.floor(F.col("start") / reach)
     present = parts.groupBy("key", "role", stretch.alias("stretch")).agg(F.min("start").alias("first"), F.max("start").alias("last"))
-    needs = F.create_map(*(x for role, near in NEEDS.items() for x in (F.lit(role), F.array(*map(F.lit, near)))))
+    needs = F.create_map(*(x for role, (least, near) in NEEDS.items() for x in (
+        F.lit(role), F.struct(F.lit(least).alias("least"), F.array(*map(F.lit, near)).alias("roles")))))
     weak = parts.where("not base").withColumn("needs", needs[F.col("role")])
-    asked = weak.select("*", F.explode("needs").alias("other")).select("*", F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("near"))
+    asked = weak.select("*", F.explode("needs.roles").alias("other")).where("not path or other != 'endpoint'").select("*", F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("near"))
     met = asked.alias("w").join(present.alias("p"), (F.col("w.key") == F.col("p.key")) & (F.col("w.other") == F.col("p.role"))
                                 & (F.col("w.near") == F.col("p.stretch"))).where(
         (F.col("p.last") >= F.col("w.start") - reach) & (F.col("p.first") <= F.col("w.start") + reach))
-    linked = met.select("w.*").groupBy("key", "kind", "order", "base", "start", "end", F.size("needs").alias("wanted")).agg(
-        F.count_distinct("other").alias("got")).where("got = wanted")
+    linked = met.select("w.*").groupBy("key", "kind", "order", "base", "start", "end", F.col("needs.least").alias("wanted")).agg(
+        F.count_distinct("other").alias("got")).where("got >= wanted")
     columns = ["key", "kind", "order", "base", "start", "end"]
     return parts.where("base").select(columns).unionByName(linked.select(columns))
 
