@@ -11,8 +11,8 @@ from roadflow.session import run_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as Parquet in the session's shared folder and read back.
+def materialize(df: DataFrame, purpose: str, *parts: str) -> DataFrame:
+    """``df`` written once as Parquet in the session's shared folder and read back, with a subfolder for each value of ``parts``.
 
     Later steps reread the stored rows instead of recomputing them, so results
     that are used several times agree with each other, and a lost executor
@@ -21,7 +21,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import credentials, mixing, order_minhash, packing, personal, quality, ring, simhash, topk, toxicity
+from roadflow.llm import (
+    credentials, line_runs, mixing, order_minhash, packing, personal, quality, ring, simhash, topk, toxicity,
+)
 from roadflow.llm.common import table
 
 
@@ -79,3 +81,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["base"])
     return found.select("doc_id", *(count_of(kind, base) for kind in personal.KINDS),
                         F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because at least ten documents share them, and a digest of what stays."""
+    kept = line_runs.drop_common_lines(table(spark, data_dir, "documents"), least=10, shortest=1)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
