@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.llm.common import materialize
+from roadflow.llm.topk import products
 
 ROWS = 256  # vectors in a block, and anchors that ask together
 _PAGE = 9  # 2^9 zone maps are looked at in one go
@@ -48,13 +49,6 @@ def hilbert(cells: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Exact inner products of the rows of two integer matrices."""
-    bound = float(np.abs(one).max(initial=0)) * float(np.abs(other).max(initial=0)) * one.shape[1]
-    kind = np.float64 if bound < 2**53 else np.int64  # floating-point products are exact below that, and much faster
-    return (one.astype(kind) @ other.astype(kind).T).astype(np.int64)
-
-
 def score_range(asking: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The least and the highest score that vectors between ``lows`` and ``highs`` can have, anchors x blocks."""
     up, down = np.maximum(asking, 0), np.minimum(asking, 0)

@@ -7,7 +7,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.common import text_of
@@ -61,12 +61,27 @@ def descend(slope: Callable[[np.ndarray, float], tuple[np.ndarray, float]], step
     return at[:-1], float(at[-1])
 
 
-def sampled_texts(docs: DataFrame, ids: DataFrame, most: int, seed: int = 0) -> pd.DataFrame:
-    """Up to ``most`` documents (``doc_id``, ``text``) whose id is in ``ids``, drawn by a seeded hash of the id.
+def thinned(rows: DataFrame, key: Column, total: int, most: int) -> DataFrame:
+    """``rows`` thinned out by their hash ``key`` to little more than ``most`` of ``total``, however many partitions they are in."""
+    share = min(1.0, 1.2 * most / max(total, 1) + 50 / max(total, 1))
+    return rows.where(F.pmod(key, F.lit(1 << 32)) < int(share * (1 << 32)))
 
-    The ids are drawn first, so texts are read once and only the drawn ones move.
+
+def sampled_texts(docs: DataFrame, ids: DataFrame, most: int, seed: int = 0, most_chars: int = 8000, around: str | None = None) -> pd.DataFrame:
+    """Stretches of up to ``most`` documents (``doc_id``, ``text``) whose id is in ``ids``, drawn by a seeded hash of the id.
+
+    A text longer than ``most_chars`` characters gives one stretch of that
+    length from a drawn place, or from where the pattern ``around`` first
+    occurs.  The ids are drawn first, so texts are read once and only the
+    drawn stretches move.  An id with several texts gives one of them.
     """
-    chosen = ids.select("doc_id").where("doc_id is not null").distinct().orderBy(
-        F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most)
-    texts = docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id", "left_semi")
-    return texts.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", F.xxhash64("text")).limit(most).toPandas()
+    key = F.xxhash64(F.lit(seed), "doc_id")
+    ids = ids.select("doc_id").where("doc_id is not null")
+    total = ids.agg(F.approx_count_distinct("doc_id")).first()[0]
+    chosen = thinned(ids, key, total, most).distinct().orderBy(key, "doc_id").limit(most)
+    text = text_of("text")
+    spare = F.greatest(F.length(text) - most_chars, F.lit(0))
+    at = F.regexp_instr(text, F.lit(around)) - most_chars // 2 if around else F.pmod(F.xxhash64(F.lit(seed), text), spare + 1) + 1
+    start = F.greatest(F.lit(1), F.least(at, spare + 1)).cast("int")
+    stretches = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", F.substring(text, start, F.lit(most_chars)).alias("text"))
+    return stretches.groupBy("doc_id").agg(F.min("text").alias("text")).orderBy(key, "doc_id").toPandas()

@@ -144,13 +144,18 @@ def mix_shares(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
 def mix_documents(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken, with all their columns.
 
-    A document taken in part comes with its first words only, and ``n_chars``,
-    where there is such a column, is set to the new length.  Documents without
-    words are not part of a mix.
+    A document at the end of a shard's last block is taken or left whole,
+    whichever is nearer.  Only one that makes up over a hundredth of its
+    source's target comes with its first words alone, and ``n_chars``, where
+    there is such a column, is set to the new length.  Documents without words
+    are not part of a mix; an empty table gives an empty result.
     """
     sizes = materialize(_drawn(docs, seed, F.col("doc_id")), "mixing-sizes")
     sources, plan = mixing_plan(sizes, **options)
     rows = _placed(_drawn(docs, seed, F.struct("*").alias("row")), sources, plan)
+    small = 100 * F.col("size") <= F.col("target")
+    rows = rows.withColumn("whole", F.col("whole") + (small & (F.col("part") > 0) & (2 * F.col("part") >= F.col("size"))).cast("long"))
+    rows = rows.withColumn("part", F.when(small, 0).otherwise(F.col("part")))
     words = F.regexp_extract_all(F.col("row.text"), F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     texts = F.concat(
         F.array_repeat(F.col("row.text"), F.col("whole").cast("int")),

@@ -21,7 +21,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 END_OF_TEXT = "<|endoftext|>"  # in a text, this string is one token: the vocabulary's last
 _DOCS = 500  # documents whose ids a task holds at a time
 PIECES = T.StructType([
-    T.StructField("doc_id", T.LongType()),
+    T.StructField("doc_id", T.StringType()),  # as text, so that ids beside a null one stay whole
     T.StructField("piece", T.IntegerType(), False),
     T.StructField("start", T.LongType(), False),
     T.StructField("length", T.LongType(), False),
@@ -40,6 +40,22 @@ def load_encoding(ranks_path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+class Encoder:
+    """Token ids of texts.  The fast encoder gives up on very long runs of white space; those texts go to the slower one."""
+
+    def __init__(self, ranks_path: str):
+        self.fast, self.slow_path, self.slow = load_encoding(ranks_path), f"{os.path.splitext(ranks_path)[0]}.json", None
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            self.slow = self.slow or Tokenizer.from_file(self.slow_path)
+            return self.slow.encode(text, add_special_tokens=False).ids
+
+
 def tokenize(docs: DataFrame, ranks_path: str, end_id: int, size: int, keep_ids: bool = False) -> DataFrame:
     """Token pieces of every document, one row each, with the columns of ``PIECES``.
 
@@ -55,12 +71,12 @@ def tokenize(docs: DataFrame, ranks_path: str, end_id: int, size: int, keep_ids:
         import numpy as np
         from pyspark import TaskContext
 
-        encoding, task, seen = load_encoding(ranks_path), TaskContext.get().partitionId(), Counter()
+        encoder, task, seen = Encoder(ranks_path), TaskContext.get().partitionId(), Counter()
         parts = (batch.iloc[at : at + _DOCS] for batch in batches for at in range(0, len(batch), _DOCS))
         for batch in parts:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encoding.encode(text, allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encoder.encode(text), end_id], "<u4")
                 start, number = 0, 0
                 while start < len(ids):
                     part = ids[start : start + ((len(ids) - start) % size or size)]
@@ -68,11 +84,10 @@ def tokenize(docs: DataFrame, ranks_path: str, end_id: int, size: int, keep_ids:
                     rows.append((*row, part.astype("int32")) if keep_ids else row)
                     seen[len(part)] += 1
                     start, number = start + len(part), number + 1
-            out = pd.DataFrame(rows, columns=schema.names)
-            yield out.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=schema.names)
 
-    slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
-    return slim.mapInPandas(cut, schema)
+    slim = docs.select(F.col("doc_id").cast("string").alias("doc_id"), text_of("text").alias("text"))
+    return slim.mapInPandas(cut, schema).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def best_fit(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -130,9 +145,10 @@ def pack(
     Returns one row per piece of a document: ``doc_id, piece, start, length,
     ids_crc32, sequence_id, offset`` and, with ``keep_ids``, ``ids``.  Null and
     empty texts are documents of one end token; repeated rows are packed as
-    often as they occur; null ids are kept; other columns are ignored; an
-    empty table gives an empty result.  ``ranks_path`` defaults to the
-    byte-level vocabulary in the folder that TOKENIZER_DIR names.
+    often as they occur; null ids are kept; texts may have any length; other
+    columns are ignored; an empty table gives an empty result.  ``ranks_path``
+    defaults to the byte-level vocabulary in the folder that TOKENIZER_DIR
+    names; the same vocabulary as ``.json`` has to lie beside it.
 
     Pieces are ranked within their length from counts per task.  Only the
     number of pieces of each length (``size`` numbers) comes to the driver,

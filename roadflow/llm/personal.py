@@ -17,6 +17,8 @@ from roadflow.llm.linear import sampled_texts
 
 KINDS = ["email", "ip", "card", "phone"]
 WINDOW, STRIDE = 64, 32
+# What the text around personal data looks like to Spark: an address, an international number, or many digits.
+LIKELY = r"[A-Za-z0-9]@[A-Za-z0-9-]+\.[A-Za-z0-9]|\+[0-9][ ().0-9-]{6}|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[ -]?[0-9]){15}"
 _TRIGGER = re.compile(r"[0-9@]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -75,7 +77,10 @@ def window_codes(text: str, starts: list[int]) -> np.ndarray:
 
 
 def examples(texts: list[str], most: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Windows and their tags (0: none, else the kind) from texts labelled by the exact patterns."""
+    """Windows and their tags (0: none, else the kind) from texts labelled by the exact patterns.
+
+    Up to half of the ``most`` windows hold personal data, however rare it is; the others are drawn from the rest.
+    """
     codes, truth = [], []
     for text in texts:
         tags = np.zeros(len(text) + WINDOW + STRIDE, np.int64)
@@ -85,17 +90,21 @@ def examples(texts: list[str], most: int, seed: int = 0) -> tuple[np.ndarray, np
         codes.append(window_codes(text, starts))
         truth += [tags[at : at + WINDOW] for at in starts]
     codes = np.concatenate([*codes, np.empty((0, WINDOW), np.int64)])
-    chosen = np.random.default_rng(seed).permutation(len(codes))[:most]
-    return codes[chosen], np.array(truth, np.int64).reshape(-1, WINDOW)[chosen]
+    truth = np.array(truth, np.int64).reshape(-1, WINDOW)
+    order = np.random.default_rng(seed).permutation(len(codes))
+    tagged = truth[order].any(axis=1)
+    some = order[tagged][: most // 2]
+    chosen = np.concatenate([some, order[~tagged][: most - len(some)]])
+    return codes[chosen], truth[chosen]
 
 
 def tagged_spans(texts: list[str], model: dict, chunk: int = 512) -> list[list[tuple[str, int, int]]]:
     """Spans that the tagger sees in each text.
 
     Every window is decoded on its own.  A character takes the tag of the
-    window in whose middle half it lies (at a text's start, of the first), and
-    spans are read off the whole text's tags, so one that crosses windows
-    comes out in one piece.
+    window in whose middle half it lies; where windows begin or end, the first
+    and the last one speak up to their edge.  Spans are read off the whole
+    text's tags, so one that crosses windows comes out in one piece.
     """
     starts = [windows(t) for t in texts]
     codes = [window_codes(t, s) for t, s in zip(texts, starts, strict=True) if s]
@@ -106,9 +115,12 @@ def tagged_spans(texts: list[str], model: dict, chunk: int = 512) -> list[list[t
     for text, own in zip(texts, starts, strict=True):
         spans = []
         seen: dict[int, int] = {}
+        beside = set(own)
         for at in own:
+            low = edge if at - STRIDE in beside else 0
+            high = edge + STRIDE if at + STRIDE in beside else WINDOW
             for i in np.flatnonzero(paths[row]):
-                if edge <= i < edge + STRIDE or at == 0 and i < edge:
+                if low <= i < high:
                     seen[at + int(i)] = int(paths[row][i])
             row += 1
         for i in sorted(k for k in seen if k < len(text)):
@@ -156,13 +168,15 @@ def find_personal_data(docs: DataFrame, most_texts: int = 2000, most_windows: in
 
     Spans are in characters, end exclusive, by kind, then start.  Those with
     ``base`` match a pattern exactly.  The others come from a tagger trained on
-    the pattern spans of at most ``most_texts`` drawn texts that have digits
-    (``most_windows`` windows of them); they are kept where they hold enough
-    digits and overlap no pattern span.  Null texts are read as empty; null ids
-    and repeated rows stay; other columns are ignored; without any examples
-    only the patterns count.
+    the pattern spans of at most ``most_texts`` drawn texts (``most_windows``
+    windows of them), half of which look as if they held personal data; they
+    are kept where they hold enough digits and overlap no pattern span.  Null
+    texts are read as empty; texts may have any length; null ids and repeated
+    rows stay; other columns are ignored; an empty table gives an empty result;
+    without any examples only the patterns count.
     """
-    drawn = sampled_texts(docs, docs.where(F.col("text").rlike("[0-9@]")), most_texts, seed)
-    codes, truth = examples(list(drawn["text"]), most_windows, seed)
+    likely = sampled_texts(docs, docs.where(F.col("text").rlike(LIKELY)), most_texts // 2, seed, around=LIKELY)
+    others = sampled_texts(docs, docs.where(F.col("text").rlike("[0-9@]")), most_texts - len(likely), seed)
+    codes, truth = examples([*likely["text"], *others["text"]], most_windows, seed)
     model = tagger.train(codes, truth, len(KINDS) + 1, seed=seed) if truth.any() else None
     return docs.select("doc_id", spans_column(text_of("text"), model).alias("spans"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow.llm.common import materialize, text_of
-from roadflow.llm.linear import Features, bucket, descend, sigmoid
+from roadflow.llm.linear import Features, bucket, descend, sigmoid, thinned
 
 _ASCII = np.arange(256)
 _UPPER = (_ASCII >= 65) & (_ASCII <= 90)
@@ -21,6 +21,8 @@ _DIGIT = (_ASCII >= 48) & (_ASCII <= 57)
 _PLAIN = np.isin(_ASCII, np.frombuffer(b" \n\r\t.,;:'\"-()?", np.uint8)) | (_ASCII >= 128)
 _SYMBOL = ~(_UPPER | _LOWER | _DIGIT | _PLAIN)
 
+_STRETCH = 1000  # words among which repetition is measured; in a longer stretch, any text repeats itself more
+
 # Each labeller: the measure it looks at, and the level from which it calls a text bad.
 LABELLERS = [("symbols", 0.03), ("upper", 0.4), ("marks", 0.1), ("echo", 0.1), ("sameness", 0.85), ("marked", 0.2)]
 
@@ -37,7 +39,7 @@ def measures(text: str) -> dict[str, float]:
         "upper": kinds[_UPPER].sum() / max(letters, 1),
         "marks": sum(len(w) == 1 and not w.isalnum() for w in words) / n,
         "echo": sum(map(str.__eq__, words, words[1:])) / n,
-        "sameness": 1 - len(set(words)) / n,
+        "sameness": 1 - sum(len(set(words[at : at + _STRETCH])) for at in range(0, len(words), _STRETCH)) / n,
         "marked": sum(m for c, m in ends.items() if not c.isalnum() and c not in ".,;:'\"-)?") / n,
     }
 
@@ -122,44 +124,29 @@ def train(profiled: DataFrame, most: int = 20_000, seed: int = 0) -> tuple[np.nd
     """
     counts = {r.votes: r.n for r in profiled.groupBy("votes").agg(F.count("*").alias("n")).collect()}
     good = agreement(counts)
-    sample = profiled.orderBy(F.xxhash64(F.lit(seed), "doc_id", "bag"), "doc_id").limit(most).select("votes", "bag").toPandas()
+    key = F.xxhash64(F.lit(seed), "doc_id", "bag")
+    sample = thinned(profiled.select("doc_id", "votes", "bag"), key, sum(counts.values()), most).distinct()
+    sample = sample.orderBy(key, "doc_id").limit(most).select("votes", "bag").toPandas()
     return fit(list(sample["bag"]), sample["votes"].map(good).to_numpy(float))
 
 
-def _bag_score(weights: np.ndarray, bias: float) -> Callable[[Iterable[int]], float]:
-    used = {int(f): float(weights[f]) for f in np.flatnonzero(weights)}
-    return lambda bag: float(sigmoid(bias + sum(used.get(int(f), 0.0) for f in bag)))
-
-
 def _score_bags(bags: Column, weights: np.ndarray, bias: float) -> Column:
-    of = _bag_score(weights, bias)
+    used = {int(f): float(weights[f]) for f in np.flatnonzero(weights)}
 
     @F.pandas_udf("double")
     def score(batch: pd.Series) -> pd.Series:
-        return pd.Series([of(bag) for bag in batch], dtype="float64")
+        return pd.Series([float(sigmoid(bias + sum(used.get(int(f), 0.0) for f in bag))) for bag in batch], dtype="float64")
 
     return score(bags)
 
 
-def _score_texts(texts: Column, weights: np.ndarray, bias: float) -> Column:
-    """Profile and score in one function, so that a task needs one Python worker, not one for each."""
-    of = _bag_score(weights, bias)
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        shapes: dict[str, str] = {}
-        for batch in batches:
-            yield pd.Series([of(profile(t, shapes)[1]) for t in batch], dtype="float64")
-
-    return score(texts)
-
-
 def score_quality(docs: DataFrame, most: int = 20_000, seed: int = 0) -> DataFrame:
     """``doc_id``, ``votes`` and ``score`` (0 to 1, higher is better) of every document (``doc_id``, ``text``).
 
     No labels are used.  Null texts are read as empty; texts of a few words
-    get no votes and are taken for what most texts are; repeated rows are scored
-    alike; other columns are ignored; an empty table gives an empty result.
+    get no votes and are taken for what most texts are; all measures are shares,
+    so length alone makes no text worse; repeated rows are scored alike; other
+    columns are ignored; an empty table gives an empty result.
     """
     profiled = materialize(docs.select("doc_id", profiles(text_of("text")).alias("of")).select("doc_id", "of.*"), "profiles")
     weights, bias = train(profiled, most, seed)
@@ -167,7 +154,12 @@ def score_quality(docs: DataFrame, most: int = 20_000, seed: int = 0) -> DataFra
 
 
 def keep_good(docs: DataFrame, least: float = 0.5, most: int = 20_000, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` that score at least ``least``, with all their columns."""
-    profiled = materialize(docs.select("doc_id", profiles(text_of("text")).alias("of")).select("doc_id", "of.*"), "profiles")
+    """The rows of ``docs`` that score at least ``least``, with all their columns.
+
+    Rows are stored with their features, so that each text is read by Python
+    once and only the features are scored.
+    """
+    profiled = docs.select(F.struct("*").alias("row"), "doc_id", profiles(text_of("text")).alias("of"))
+    profiled = materialize(profiled.select("row", "doc_id", "of.*"), "profiled-documents")
     weights, bias = train(profiled, most, seed)
-    return docs.where(_score_texts(text_of("text"), weights, bias) >= least)
+    return profiled.where(_score_bags(F.col("bag"), weights, bias) >= least).select("row.*")

@@ -44,12 +44,38 @@ def pack_blocks(vectors: DataFrame, scale: float) -> DataFrame:
     return vectors.mapInPandas(blocks, BLOCKS)
 
 
-def partial_scores(queries: np.ndarray, rows: np.ndarray, slices: int) -> np.ndarray:
-    """Exact inner products of integer vectors, by slice of their components: slice, query, row."""
-    bound = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * queries.shape[1]
+def products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Exact inner products of the rows of two integer matrices."""
+    bound = float(np.abs(one).max(initial=0)) * float(np.abs(other).max(initial=0)) * one.shape[1]
     kind = np.float64 if bound < 2**53 else np.int64  # floating-point products are exact below that, and much faster
-    cuts = np.array_split(np.arange(queries.shape[1]), slices)
-    return np.stack([queries[:, c].astype(kind) @ rows[:, c].astype(kind).T for c in cuts]).astype(np.int64)
+    return (one.astype(kind) @ other.astype(kind).T).astype(np.int64)
+
+
+def resolved(queries: np.ndarray, rows: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Exact inner products of chosen pairs of a query and a row."""
+    out = np.empty(len(pairs[0]), np.int64)
+    for at in range(0, len(out), 1 << 16):
+        out[at : at + (1 << 16)] = (queries[pairs[0][at : at + (1 << 16)]] * rows[pairs[1][at : at + (1 << 16)]]).sum(axis=1)
+    return out
+
+
+def local_list(queries: np.ndarray, rows: np.ndarray, other: np.ndarray, k: int, head: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each query the ``k`` rows with the highest partial score over the first ``head`` components."""
+    partial = np.where(other, products(queries[:, :head], rows[:, :head]), _NONE)
+    top = np.argpartition(-partial, min(k, len(rows)) - 1, axis=1)[:, :k]
+    asked = np.repeat(np.arange(len(queries)), top.shape[1])
+    return asked, top.ravel()
+
+
+def sufficient(queries: np.ndarray, rows: np.ndarray, cutoffs: np.ndarray, head: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose partial score still lets them reach the query's cutoff.
+
+    The other components can add no more than the product of their lengths.
+    """
+    partial = products(queries[:, :head], rows[:, :head])
+    lengths = [np.sqrt((m[:, head:].astype(float) ** 2).sum(axis=1)) for m in (queries, rows)]
+    most = partial + np.outer(*lengths) * (1 + 1e-9) + np.abs(partial) * 1e-12
+    return np.nonzero(most >= cutoffs[:, None] - np.abs(cutoffs[:, None]) * 1e-12)
 
 
 def _block_pairs(queries: DataFrame, rows: DataFrame, slots: int) -> DataFrame:
@@ -59,31 +85,23 @@ def _block_pairs(queries: DataFrame, rows: DataFrame, slots: int) -> DataFrame:
     return asked.join(held, "slot").where("q_width = width").drop("slot", "q_width", "cutoffs")
 
 
-def _search(pairs: DataFrame, k: int, slices: int, gather: bool) -> DataFrame:
-    """Entries that blocks of rows offer to blocks of queries, at most k (gathering: k per slice) for each query."""
+def _search(pairs: DataFrame, k: int, head: float, gather: bool) -> DataFrame:
+    """At most ``k`` entries that each block of rows offers to each query: its local list when gathering, else what reaches the cutoff."""
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for pair in batch.itertuples(index=False):
                 ids, own = np.frombuffer(pair.ids, np.int64), np.frombuffer(pair.q_ids, np.int64)
                 rows = np.frombuffer(pair.vectors, np.int64).reshape(len(ids), -1)
                 asked = np.frombuffer(pair.q_vectors, np.int64).reshape(len(own), -1)
-                parts = partial_scores(asked, rows, slices)
-                other = own[:, None] != ids[None, :]
-                total = parts.sum(axis=0)
+                cut = max(1, round(head * rows.shape[1]))
                 if gather:
-                    chosen = np.zeros(total.shape, bool)
-                    for part in parts:  # the local list of each slice: its k highest entries
-                        part = np.where(other, part, _NONE)
-                        top = np.argpartition(-part, min(k, len(ids)) - 1, axis=1)[:, :k]
-                        np.put_along_axis(chosen, top, True, axis=1)
+                    q, r = local_list(asked, rows, own[:, None] != ids, k, cut)
                 else:
-                    cutoff = np.frombuffer(pair.q_cutoffs, np.int64)[:, None]
-                    # a total at the cutoff needs one slice with its even share of it
-                    chosen = (parts.max(axis=0) >= np.ceil(cutoff / slices)) & (total >= cutoff)
-                q, r = np.nonzero(chosen & other)
-                found = pd.DataFrame({"query_id": own[q], "vec_id": ids[r], "score": total[q, r]}).drop_duplicates()
+                    q, r = sufficient(asked, rows, np.frombuffer(pair.q_cutoffs, np.int64), cut)
+                q, r = (x[own[q] != ids[r]] for x in (q, r))
+                found = pd.DataFrame({"query_id": own[q], "vec_id": ids[r], "score": resolved(asked, rows, (q, r))}).drop_duplicates()
                 found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-                yield found if gather else found.groupby("query_id").head(k)
+                yield found.groupby("query_id").head(k)
 
     return pairs.mapInPandas(entries, ENTRIES)
 
@@ -95,7 +113,7 @@ def _best(entries: DataFrame, k: int) -> DataFrame:
 
 def top_k(
     vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-    scale: float = 256.0, slices: int = 2,
+    scale: float = 256.0, head: float = 0.75,
 ) -> DataFrame:
     """For each row where ``is_query`` holds, the ``k`` other rows with the highest inner product.
 
@@ -107,23 +125,24 @@ def top_k(
     Rows with the query's id are its own and no candidates; repeated rows
     count once; an id with several vectors asks with all of them.
 
-    A score is the sum of partial scores over ``slices`` of the components.
-    Three phases: every block of rows lists, for each query and slice, the
-    entries with the highest partial scores, and the k-th best total among all
-    listed entries becomes the query's cutoff, which no result can miss.  A
-    total that reaches the cutoff must have a slice that reaches its even
-    share, so the blocks then collect the entries that do.  Those are resolved
-    exactly, and the best k of what all blocks offer are the result.
-    Queries and rows meet in blocks of about a megabyte.
+    Three phases: every block of rows lists, for each query, the rows with the
+    highest partial score over the ``head`` share of the components, and the
+    k-th best total among all listed rows becomes the query's cutoff, which no
+    result can miss.  With the cutoff, the blocks collect the entries whose
+    partial score is sufficient: the rest of the components could still lift
+    them to it.  Only those are resolved exactly, and the best k of what all
+    blocks offer are the result.  Queries and rows meet in blocks of about a
+    megabyte.  An empty table gives an empty result.
     """
     spark = vectors.sparkSession
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    vectors = vectors.where(F.col(id_col).isNotNull())  # in pandas, a null would turn the ids beside it into floating-point numbers
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     asking = vectors.where(is_query).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     none = F.lit(_NONE // 4).alias("cutoff")
     held = materialize(pack_blocks(rows.select("*", none), scale), "vector-blocks")
-    first = _search(_block_pairs(pack_blocks(asking.select("*", none), scale), held, slots), k, slices, gather=True)
+    first = _search(_block_pairs(pack_blocks(asking.select("*", none), scale), held, slots), k, head, gather=True)
     cutoffs = materialize(_best(first, k).where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("cutoff")), "cutoffs")
     asking = asking.join(cutoffs, "id", "left").select("id", "vector", F.coalesce("cutoff", none).alias("cutoff"))
-    found = _search(_block_pairs(pack_blocks(asking, scale), held, slots), k, slices, gather=False)
+    found = _search(_block_pairs(pack_blocks(asking, scale), held, slots), k, head, gather=False)
     return _best(found, k).select("query_id", "rank", "vec_id", "score")

@@ -16,6 +16,15 @@ from roadflow.llm.linear import BUCKETS, Features, bucket, descend, sampled_text
 
 WORDS = regex.compile(r"\p{L}+")
 STEMS = (5, 7)
+STEP = 50  # texts are scored in stretches of twice as many words, each half over the next
+
+
+def stem_features(stems: Counter[str]) -> set[int]:
+    """Feature numbers of word beginnings and of how often they occur; a beginning that only goes with a longer one adds nothing."""
+    for longer in [s for s in stems if len(s) == STEMS[1]]:
+        if stems[longer] == stems[longer[: STEMS[0]]]:
+            del stems[longer[: STEMS[0]]]
+    return {bucket(f"{stem}-" if n == 1 else f"{stem}--") for stem, n in stems.items()}
 
 
 def bag(text: str) -> np.ndarray:
@@ -23,7 +32,7 @@ def bag(text: str) -> np.ndarray:
     words = set(WORDS.findall(text.lower()))
     stems = Counter(word[:n] for n in STEMS for word in words if len(word) >= n)
     found = {bucket(w) for w in words}
-    found.update(bucket(f"{stem}-" if n == 1 else f"{stem}--") for stem, n in stems.items())
+    found |= stem_features(stems)
     return np.fromiter(found, np.int64, len(found))
 
 
@@ -39,7 +48,7 @@ def telling(positive: Features, mixed: Features, most: int = 2000, least: int =
     contrast[p < least] = 0
     mask = np.zeros(BUCKETS, bool)
     top = np.argsort(-contrast)[:most]
-    mask[top[contrast[top] > 4]] = True
+    mask[top[contrast[top] > 5]] = True
     return mask
 
 
@@ -81,17 +90,35 @@ class Scorer(dict):
         if len(self) >= self.most:
             self.clear()
         stems = [word[:n] for n in STEMS if len(word) >= n]
-        stems = [s for s in stems if bucket(f"{s}-") in self.weights or bucket(f"{s}--") in self.weights]
+        stems = tuple(s for s in stems if bucket(f"{s}-") in self.weights or bucket(f"{s}--") in self.weights)
         own = bucket(word)
         brought = self[word] = (own, stems) if own in self.weights or stems else None
         return brought
 
-    def score(self, text: str) -> float:
-        brought = [b for b in map(self.__getitem__, set(WORDS.findall(text.lower()))) if b]
-        stems = Counter(stem for _, own in brought for stem in own)
+    def stretch(self, brought: set) -> float:
+        """Log-odds of a stretch of text from what its distinct words bring."""
         found = {word for word, _ in brought}
-        found.update(bucket(f"{stem}-" if n == 1 else f"{stem}--") for stem, n in stems.items())
-        return float(sigmoid(self.bias + sum(self.weights.get(f, 0.0) for f in found)))
+        stems = Counter(stem for _, own in brought for stem in own)
+        found |= stem_features(stems)
+        return self.bias + sum(self.weights.get(f, 0.0) for f in found)
+
+    def score(self, text: str) -> float:
+        """The score of the most toxic stretch of a text.
+
+        The best of very many clean stretches rises by chance, so from 100
+        stretches on each has to be the clearer the more there are.
+        """
+        words = WORDS.findall(text.lower())
+        last = max(0, -(-len(words) // STEP) - 2)
+        stretches: dict[int, set] = {}
+        for at, brought in enumerate(map(self.__getitem__, words)):
+            if brought:
+                for n in {min(at // STEP, last), min(max(at // STEP - 1, 0), last)}:
+                    stretches.setdefault(n, set()).add(brought)
+        best = max(map(self.stretch, stretches.values()), default=self.bias)
+        if len(stretches) <= last:
+            best = max(best, self.bias)
+        return float(sigmoid(best - 0.4 * np.log(max(1.0, (last + 1) / 100))))
 
 
 def score_column(text: Column, weights: np.ndarray, bias: float) -> Column:
@@ -113,11 +140,13 @@ def score_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic``.  ``learn_from`` is a condition on
     ``doc_id``: other rows give neither labels nor text to the classifier.  It
-    is trained on at most ``most_toxic`` confirmed toxic texts and
+    is trained on stretches of at most ``most_toxic`` confirmed toxic texts and
     ``most_unlabelled`` texts drawn from all; only their number and the share
     of toxic labels, counted over all labels, enter besides.  Returns ``doc_id,
     score`` for each row; null texts are read as empty, repeated rows are
-    scored alike.  Without toxic examples every score is 0, to rounding.
+    scored alike.  Whole texts are scored, stretch by stretch, so a text of any
+    length is toxic if part of it is and not because it is long.  Without toxic
+    examples every score is 0, to rounding; an empty table gives an empty result.
     """
     known = labels.where(learn_from & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0

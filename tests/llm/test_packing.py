@@ -62,3 +62,14 @@ def test_end_of_text_in_a_text_is_one_token():
     encoding = packing.load_encoding(os.path.join(folder, "byte_bpe_50k.tiktoken"))
     for text in ["", "a <|endoftext|> b", "<|endoftext|><|endoftext|>\n\n é", "<|endoftext|"]:
         assert encoding.encode(text, allowed_special="all") == model.encode(text, add_special_tokens=False).ids
+
+
+def test_very_long_white_space_and_ids_beside_null(spark):
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "short"]
+    ids = [2**53 + 1, 2**53 + 3, None]
+    rows = packing.pack(spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string").coalesce(1)).collect()
+    length = Counter()
+    for r in rows:
+        length[r.doc_id] += r.length
+    assert length == {i: len(model.encode(t, add_special_tokens=False).ids) + 1 for i, t in zip(ids, texts, strict=True)}

@@ -3,9 +3,11 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from roadflow.llm import order_minhash, quality, topk, toxicity
+from roadflow.llm import linear, order_minhash, quality, topk, toxicity
 from tests.conftest import data_dir
 
+INSULTS = ["idiot", "moron", "stupid", "worthless", "loser", "scum"]  # in the made-up toxic documents
+
 
 def test_toxicity_on_held_out_labels(spark, docs, no_docs):
     folder = data_dir("sf0.1")
@@ -14,6 +16,16 @@ def test_toxicity_on_held_out_labels(spark, docs, no_docs):
     scored = toxicity.score_toxicity(texts, labels, known).where(~known).join(labels, "doc_id").select("score", "toxic").toPandas()
     called = scored["score"] >= 0.3
     assert called[scored["toxic"] == 1].mean() > 0.8 and called[scored["toxic"] == 0].mean() < 0.02
+    # made-up long texts: clean ones joined, and the same with a toxic one in the middle
+    some = texts.join(labels, "doc_id").orderBy("doc_id").toPandas()
+    clean, bad = some["text"][some["toxic"] == 0], some["text"][some["toxic"] == 1]
+    words = " ".join(clean).split()
+    long = [" ".join(words[:n]) for n in (100_000, 400_000, 700_000)]
+    long.append(" ".join([*words[:200_000], max(bad, key=lambda t: sum(w in t for w in INSULTS) / (len(t) + 500)), *words[200_000:400_000]]))
+    extra = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(long)], "doc_id long, text string").repartition(4)
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(
+        texts.select("doc_id", "text").unionByName(extra), labels, known & (F.col("doc_id") >= 0)).where("doc_id < 0").collect()}
+    assert max(scores[-1], scores[-2], scores[-3]) < 0.3 <= scores[-4]
     none = toxicity.score_toxicity(docs, labels.where("false"), F.lit(True)).collect()
     assert len(none) == docs.count() and max(r.score for r in none) < 1e-9
     assert toxicity.score_toxicity(no_docs, labels, F.lit(True)).count() == 0
@@ -77,3 +89,38 @@ def test_top_k_equals_brute_force(spark):
     assert got == want
     assert topk.top_k(table.where("vec_id < 3"), F.col("vec_id") == 0, k=5).count() == 2
     assert topk.top_k(table.where("false"), F.lit(True)).count() == 0
+    ids = [2**53 + 1, 2**53 + 3, 2**53 + 5, None]
+    large = spark.createDataFrame([(i, [1.0, float(n)]) for n, i in enumerate(ids)], "vec_id long, embedding array<double>").coalesce(1)
+    assert {r.vec_id for r in topk.top_k(large, F.lit(True), k=2).collect()} == set(ids[:3])
+
+
+def test_few_pairs_are_scored_in_full_and_none_that_count_is_lost():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(3000, 64))
+    whole = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.int64)
+    scores = whole[:50] @ whole.T
+    cutoffs = np.sort(scores, axis=1)[:, -6]
+    q, r = topk.sufficient(whole[:50], whole, cutoffs, 48)
+    assert len(q) < 0.3 * scores.size
+    assert set(zip(*np.nonzero(scores >= cutoffs[:, None]), strict=True)) <= set(zip(q, r, strict=True))
+    assert (topk.resolved(whole[:50], whole, (q, r)) == scores[q, r]).all()
+
+
+def test_samples_do_not_grow_with_partitions_or_texts(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "repeat('word ', cast(id % 50 * 100 AS int)) AS text")
+    for parts in (4, 400):
+        drawn = linear.thinned(rows.repartition(parts), F.xxhash64("doc_id"), 20_000, 500)
+        assert 500 <= drawn.count() < 900
+    some = linear.sampled_texts(rows.unionByName(rows.where("doc_id = 5")), rows, 500, most_chars=1000)
+    assert len(some) == 500 and some["text"].map(len).max() == 1000
+    one = spark.createDataFrame([(1, "x" * 50_000 + "here" + "y" * 50_000)], "doc_id long, text string")
+    found = linear.sampled_texts(one, one, 9, most_chars=100, around="here")
+    assert "here" in found["text"][0]
+    assert len(linear.sampled_texts(rows.where("false"), rows.where("false"), 9)) == 0
+
+
+def test_length_alone_does_not_make_a_text_repetitive():
+    rng = np.random.default_rng(2)
+    words = [f"w{i}" for i in (3000 * rng.random(300_000) ** 3).astype(int)]
+    short, long = (quality.measures(" ".join(words[:n]))["sameness"] for n in (1000, 300_000))
+    assert abs(short - long) < 0.05

@@ -42,6 +42,18 @@ def test_mix_comes_near_its_targets(docs, no_docs):
     assert mixing.mix_shares(no_docs).count() == 0 and mixing.mix_documents(no_docs).count() == 0
 
 
+def test_ordinary_documents_are_mixed_whole(spark):
+    table = spark.range(900).selectExpr("id doc_id", "concat_ws(' ', sequence(id, id + id % 30)) text", "if(id % 3 = 0, 'a', 'b') source")
+    given = {r.doc_id: r.text for r in table.collect()}
+    mixed = mixing.mix_documents(table).collect()
+    assert mixed and all(r.text == given[r.doc_id] for r in mixed)
+    words = Counter()
+    for r in mixed:
+        words[r.source] += len(r.text.split())
+    target = {r.doc_id % 3 == 0: r.target for r in mixing.mix_shares(table).collect()}
+    assert abs(words["a"] - target[True]) < 60 and abs(words["b"] - target[False]) < 60
+
+
 def test_shards_are_even_and_few_documents_move(spark, docs, no_docs):
     many = spark.range(3000).selectExpr("if(id < 1000, 5, id) doc_id", "cast(id as string) text", "id as row")  # one id holds a third
     shard = {r.text_crc32: r for r in ring.assign_shards(many, 7).collect()}
