@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Folders that this process made and may therefore remove.
+_MADE: set[str] = set()
 # Scratch folder of a local session that names no shared folder (tests, notebooks).
 _LOCAL_BASE: str | None = None
 
@@ -74,7 +76,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared folder for one run of one job."""
-    return _join(ensure_checkpoint_dir(spark), "runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return new_dir(_join(ensure_checkpoint_dir(spark), "runs"), purpose)
+
+
+def new_dir(parent: str, purpose: str) -> str:
+    """A name for a folder in ``parent`` that no other run uses; ``discard`` may remove it later."""
+    path = _join(parent, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    _MADE.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``run_dir`` or ``new_dir`` named in this process; any other path is refused."""
+    if path not in _MADE:
+        raise ValueError(f"{path} was not made by this run")
+    files, folder = file_system(spark, path)
+    files.delete(folder, True)
+    _MADE.remove(path)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it wants it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
 def _join(base: str, *parts: str) -> str:

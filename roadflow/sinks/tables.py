@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.session import ensure_checkpoint_dir, run_dir
+from roadflow.session import discard, file_system, new_dir, run_dir
 
 
 def replace_table(df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
@@ -42,7 +42,10 @@ def _supports_replace(spark: SparkSession, name: str) -> bool:
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to a new folder in the shared folder and read back, for results that are used several times."""
-    path = run_dir(df.sparkSession, purpose)
+    return store_at(df, run_dir(df.sparkSession, purpose))
+
+
+def store_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -54,36 +57,71 @@ def upsert_partitions(touched: DataFrame, path: str, keys: list[str], partition_
     ``touched`` holds the new version of every key it mentions; rows for
     which ``keep`` is false are deleted instead of written.  Each touched
     partition is rebuilt as (its rows minus the touched keys) plus the kept
-    new rows, checkpointed to the shared folder (cutting lineage to the
-    files being replaced), and swapped in by dynamic partition overwrite,
-    one file per partition.  Applying the same ``touched`` twice gives the
-    same table, so a replayed micro-batch is harmless.  Keys match null-safely.
+    new rows.  The rebuilt partitions are first written in full to
+    ``path/_pending`` and then replace the old ones.  If the job is stopped
+    while they do, the next upsert finishes the replacement before anything
+    else, so no row of a touched partition is lost.  Applying the same
+    ``touched`` twice gives the same table, so a replayed micro-batch is
+    harmless.  Keys match null-safely.  One job at a time may write a table.
+    All files needed on the way are removed at the end.
     """
     spark = touched.sparkSession
-    ensure_checkpoint_dir(spark)
+    finish_upserts(spark, path, partition_col)
     # Written once: the rows are used several times below, and a stream's stateful stage must not run again for each.
-    touched = store(touched, "upsert")
+    scratch = run_dir(spark, "upsert")
+    touched = store_at(touched, scratch)
     parts = [r[0] for r in touched.select(partition_col).distinct().collect()]
-    if not parts:
-        return
-    new_rows = touched.where(keep) if keep is not None else touched
-    existing = read_if_exists(spark, path)
-    if existing is not None:
-        current = existing.where(F.col(partition_col).isin(parts))
-        probe = touched.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            c = current[k].eqNullSafe(probe[f"_k_{k}"])
-            cond = c if cond is None else cond & c
-        survivors = current.join(probe, on=cond, how="left_anti")
-        new_rows = survivors.unionByName(new_rows.select(*survivors.columns))
-    result = new_rows.repartition(partition_col).checkpoint(eager=True)
+    if parts:
+        new_rows = touched.where(keep) if keep is not None else touched
+        existing = read_if_exists(spark, path)
+        if existing is not None:
+            current = existing.where(F.col(partition_col).isin(parts))
+            probe = touched.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+            cond = None
+            for k in keys:
+                c = current[k].eqNullSafe(probe[f"_k_{k}"])
+                cond = c if cond is None else cond & c
+            survivors = current.join(probe, on=cond, how="left_anti")
+            new_rows = survivors.unionByName(new_rows.select(*survivors.columns))
+        pending = new_dir(f"{path}/_pending", "upsert")
+        # A row without keys stands for each touched partition, so that one that loses all its rows is replaced, too.
+        marks = touched.select(partition_col).distinct().withColumn("_row", F.lit(None).cast(new_rows.select(F.struct("*")).schema[0].dataType))
+        rows = new_rows.select(partition_col, F.struct("*").alias("_row")).unionByName(marks)
+        rows.repartition(partition_col).write.parquet(pending)
+        _replace_partitions(spark, pending, path, partition_col)
+        discard(spark, pending)
+    discard(spark, scratch)
+
+
+def _replace_partitions(spark: SparkSession, pending: str, path: str, partition_col: str) -> None:
+    """Put the partitions written to ``pending`` in the place of the old ones, one file each."""
+    stored = spark.read.parquet(pending)
+    rows = stored.where("_row IS NOT NULL").select("_row.*")
     (
-        result.write.mode("overwrite")
+        rows.repartition(partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
+    emptied = stored.groupBy(partition_col).agg(F.count("_row").alias("n")).where("n = 0").collect()
+    for part in emptied:
+        rows.where("false").drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={part[0]}")
+
+
+def finish_upserts(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Finish the upsert that an earlier run was stopped in, if its new partitions had been written in full.
+
+    Its files belong to that run and stay; a mark keeps them from being applied again.
+    """
+    files, folder = file_system(spark, f"{path}/_pending")
+    if not files.exists(folder):
+        return
+    for found in files.listStatus(folder):
+        pending = found.getPath().toString()
+        written, done = (file_system(spark, f"{pending}/{mark}")[1] for mark in ("_SUCCESS", "_REPLACED"))
+        if files.exists(written) and not files.exists(done):
+            _replace_partitions(spark, pending, path, partition_col)
+            files.create(done).close()
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

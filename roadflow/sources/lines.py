@@ -20,7 +20,7 @@ NUMBER_KEYS = ["avg_speed", "congestion_index"]
 # A JSON object may repeat a key; the last value counts.
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +53,7 @@ def value_type(variant: Column, key: str) -> Column:
 
 
 def is_integer_type(t: Column) -> Column:
-    return t.isin(*_INTEGER_TYPES)
+    return t.isin(*INTEGER_TYPES)
 
 
 def is_number_type(t: Column) -> Column:
