@@ -12,8 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.operators import asof, curation, neighbours, regression, shifts
 from roadflow.operators import cameras as cam_ops
-from roadflow.operators import curation
 from roadflow.operators import forecast as fc
 from roadflow.operators import incidents
 from roadflow.operators import kpis as kpi_ops
@@ -427,3 +427,30 @@ def zone_name_variants(spark, data_dir):
 def json_schema_drift_report(spark, data_dir):
     """Daily counts of delivered lines per record-shape issue."""
     return q_ops.drift_report(t.lines(spark, data_dir))
+
+
+# ------------------------------------------------------------------ models and maps
+
+
+@job
+def readings_with_zone_state(spark, data_dir):
+    """Each reading with its zone's congestion as known when it landed, to train models without looking ahead."""
+    return asof.with_zone_state(t.readings(spark, data_dir))
+
+
+@job
+def nearest_cameras(spark, data_dir, k: int = 5):
+    """The nearest other cameras of each camera, to stand in for it during an outage."""
+    return neighbours.nearest_cameras(camera_positions(t.cameras(spark, data_dir)), k)
+
+
+@job
+def congestion_change_points(spark, data_dir, start: dt.datetime = SERIES_START, end: dt.datetime = SERIES_END):
+    """When each zone's congestion level shifted for good, and how clear the shift is."""
+    return shifts.change_points(t.readings(spark, data_dir), start, end)
+
+
+@job
+def congestion_regression(spark, data_dir, first_day: dt.date = FORECAST_CUT.date(), last_day: dt.date = SERIES_END.date() - dt.timedelta(days=1)):
+    """Hourly congestion of the next day by regression on earlier days, with a band of likely values."""
+    return regression.next_day_congestion(t.readings(spark, data_dir), first_day, last_day)

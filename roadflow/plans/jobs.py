@@ -18,6 +18,7 @@ from roadflow.operators import kpis as kpi_ops
 from roadflow.operators.curation import curate
 from roadflow.operators import quality as q_ops
 from roadflow.operators import reports as rep
+from roadflow.operators.sketches import speed_sketches, weekly_percentiles
 from roadflow.plans import tables as t
 from roadflow.plans.tables import job
 from roadflow.schemas import KPI_COLUMNS, KPIS, READINGS
@@ -312,3 +313,20 @@ def encode_keyed_readings(spark, data_dir):
     target = f"{run_dir(spark, 'keyed')}/readings_topic"
     publish_keyed(encode_keyed(t.readings(spark, data_dir)), target)
     return spark.read.parquet(target)
+
+
+# ------------------------------------------------------------ stored summaries
+
+
+def add_speed_sketches(readings, path: str):
+    """Store one speed summary for each zone and event date of ``readings``; summaries of the same dates are replaced."""
+    spark = readings.sparkSession
+    speed_sketches(readings).repartition("event_date").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
+    return spark.read.parquet(path)
+
+
+@job
+def speed_sketches_by_zone_day(spark, data_dir):
+    """Store a small speed summary for each zone and day, and answer weekly percentiles from the summaries alone."""
+    return weekly_percentiles(add_speed_sketches(t.readings(spark, data_dir), f"{run_dir(spark, 'speed-sketches')}/sketches"))

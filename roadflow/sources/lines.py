@@ -94,6 +94,13 @@ def typed_readings(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("_is_object")).select(*[F.col(c) for c in LINE_META], *fields)
 
 
+def signs_of_life(lines: DataFrame) -> DataFrame:
+    """``camera_id, landed_at`` of every line that shows a camera at work: a JSON object with its id, or its heartbeat."""
+    heartbeat = F.regexp_extract("line", r"\AHEARTBEAT (\S+)\z", 1)
+    camera = F.when(F.col("_is_object"), _typed_field(F.col("_v"), "camera_id", "string")).otherwise(F.nullif(heartbeat, F.lit("")))
+    return with_variant(lines).select(camera.alias("camera_id"), "landed_at").where("camera_id is not null")
+
+
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """Lines that are not JSON objects, with where they came from."""
     return parsed.where(~F.col("_is_object")).select(

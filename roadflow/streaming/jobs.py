@@ -20,6 +20,7 @@ from roadflow.sources.readings import read_readings_table
 from roadflow.streaming import kpis as sk
 from roadflow.streaming import landing
 from roadflow.streaming import lines as sl
+from roadflow.streaming import outages as so
 from roadflow.streaming.source import line_stream, run_to_end
 
 
@@ -107,3 +108,19 @@ def stream_camera_last_seen(spark: SparkSession, source: str, out_dir: str, max_
     out = f"{out_dir}/cameras"
     run_to_end(sl.stream_last_seen(line_stream(spark, source, max_files), f"{out_dir}/_checkpoints/cameras", out))
     return sl.read_last_seen(spark, out)
+
+
+def stream_redelivery_delays(spark: SparkSession, source: str, out_dir: str, max_files: int = 1) -> DataFrame:
+    """Note in ``out_dir/delays`` how long after its first delivery each redelivered record comes again."""
+    _prepare(spark)
+    out = f"{out_dir}/delays"
+    run_to_end(sl.stream_redeliveries(line_stream(spark, source, max_files), f"{out_dir}/_checkpoints/delays", out, f"{out_dir}/first"))
+    return sl.read_batches(spark, out)
+
+
+def stream_camera_outages(spark: SparkSession, source: str, out_dir: str, max_files: int = 1, max_silence_hours: int = 6) -> DataFrame:
+    """Keep the outages of all cameras in ``out_dir/outages``, open ones included."""
+    _prepare(spark)
+    out = f"{out_dir}/outages"
+    run_to_end(so.stream_outages(line_stream(spark, source, max_files), f"{out_dir}/_checkpoints/outages", out, f"{out_dir}/last_signs", max_silence_hours))
+    return so.read_outages(spark, out)

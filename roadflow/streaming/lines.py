@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions.time import parse_event_time
+from roadflow.functions.time import parse_event_time, seconds_between
 from roadflow.schemas import LINE_META
 from roadflow.session import ensure_checkpoint_dir
 from roadflow.sinks.tables import read_if_exists, upsert_partitions
 from roadflow.sources.lines import parse_lines
 
 
+SEQ_RANGE = 10_000_000  # sequence numbers in one partition of first deliveries
+
+
 def _batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch as its own partition; a replay overwrites it with the same rows."""
     (
@@ -52,7 +55,7 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------ deduplication
 
 
-def first_deliveries(out_path: str, bucket_width: int = 10_000_000):
+def first_deliveries(out_path: str, bucket_width: int = SEQ_RANGE):
     """``foreachBatch`` function appending the first delivery of each record sequence number.
 
     Within a batch the earliest copy wins (landed_at, then source_file,
@@ -94,6 +97,39 @@ def read_deduped(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LINE_META, "line")
 
 
+# ------------------------------------------------------------ redeliveries
+
+
+def redelivery_delays(out_path: str, first_path: str):
+    """``foreachBatch`` function appending a row for every delivery of a record after its first.
+
+    First deliveries are kept without their text in ranges of the sequence
+    number (see ``first_deliveries``), of which a batch reads those it touches,
+    so a record is recognised however late it comes again.  Each batch writes
+    its own partition, which a replay replaces.
+    """
+    keep_first = first_deliveries(first_path)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        slim = batch.withColumn("line", F.lit(None).cast("string"))
+        keep_first(slim, batch_id)
+        spans = F.floor(F.col("record_seq") / F.lit(SEQ_RANGE)).cast("long")
+        ranges = [r[0] for r in slim.select(spans).distinct().collect()]
+        first = batch.sparkSession.read.parquet(first_path).where(F.col("seq_range").isin(ranges)).select(
+            "record_seq", F.struct("source_file", "line_no").alias("_first"), F.col("landed_at").alias("first_landed_at"))
+        again = slim.join(first, "record_seq").where(F.struct("source_file", "line_no") != F.col("_first"))
+        _batch_partition(again.select(
+            "source_file", "line_no", "record_seq", "landed_at", "first_landed_at",
+            seconds_between("landed_at", "first_landed_at").alias("delay_seconds")), out_path, batch_id)
+
+    return apply
+
+
+def stream_redeliveries(lines: DataFrame, checkpoint: str, out_path: str, first_path: str):
+    ensure_checkpoint_dir(lines.sparkSession)
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(redelivery_delays(out_path, first_path))
+
+
 # ------------------------------------------------------------ camera tracking
 
 
