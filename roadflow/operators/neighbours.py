@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadflow.functions.measures import exact_sum
+from roadflow.operators.joins import small_side
+from roadflow.operators.kpis import ONE_HOUR, avg_index_col, window_state
 from roadflow.sinks.tables import store
+from roadflow.sources.readings import with_event_time
 
 EARTH_RADIUS_M = 6_371_000
 _FIRST_CELL_M = 500.0
@@ -71,3 +77,29 @@ def _look_around(asking: DataFrame, spots: DataFrame, k: int, width: float) -> D
     order = Window.partitionBy("latitude", "longitude").orderBy("distance_m", "id")
     best = met.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
     return best.groupBy("latitude", "longitude").agg(F.sort_array(F.collect_list(F.struct("distance_m", "id"))).alias("near"))
+
+
+def fill_outages(readings: DataFrame, positions: DataFrame, start: dt.datetime, end: dt.datetime, k: int = 5) -> DataFrame:
+    """Hourly congestion of every placed camera from ``start`` up to ``end`` (both full hours), without missing rows.
+
+    ``source`` says where ``congestion`` comes from: ``own`` is the mean of the
+    camera's readings in that hour; where it has none, ``neighbours`` is the
+    mean of what its ``k`` nearest cameras measured themselves.  Where these
+    have nothing either, both columns are null.  Filled values never fill others.
+
+    Readings are reduced to camera hours first.  A camera's own hours, those its
+    neighbours lend and the empty series then meet in one aggregation.
+    """
+    hour, value = F.col("window_start").alias("hour_start"), avg_index_col()
+    state = window_state(with_event_time(readings.where("camera_id is not null")), ["camera_id"], ONE_HOUR)
+    inside = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end)) & (F.col("index_n") > 0)
+    measured = state.where(inside).join(small_side(positions.select("camera_id")), "camera_id")
+    own = store(measured.select("camera_id", hour, value.alias("own")), "camera-hours")
+    near = nearest_cameras(positions, k).select(F.col("camera_id").alias("to"), F.col("neighbour_id").alias("camera_id"))
+    lent = own.join(small_side(near), "camera_id").select(F.col("to").alias("camera_id"), "hour_start", F.col("own").alias("lent"))
+    hours = F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 hour"))).alias("hour_start")
+    series = positions.select("camera_id", hours).where(F.col("hour_start") < F.lit(end))
+    rows = series.unionByName(own, allowMissingColumns=True).unionByName(lent, allowMissingColumns=True)
+    filled = rows.groupBy("camera_id", "hour_start").agg(F.max("own").alias("own"), (exact_sum("lent") / F.count("lent")).alias("lent"))
+    source = F.when(F.col("own").isNotNull(), "own").when(F.col("lent").isNotNull(), "neighbours")
+    return filled.select("camera_id", "hour_start", F.coalesce("own", "lent").alias("congestion"), source.alias("source"))

@@ -444,6 +444,18 @@ def nearest_cameras(spark, data_dir, k: int = 5):
     return neighbours.nearest_cameras(camera_positions(t.cameras(spark, data_dir)), k)
 
 
+@job
+def fill_camera_outages(spark, data_dir, start: dt.datetime = SERIES_START, end: dt.datetime = SERIES_END):
+    """A complete hourly congestion series for every placed camera, missing hours filled from the nearest cameras."""
+    return neighbours.fill_outages(t.readings(spark, data_dir), camera_positions(t.cameras(spark, data_dir)), start, end)
+
+
+@job
+def zone_lead_lag(spark, data_dir):
+    """For each two zones, which one's unusual congestion comes first and by how many minutes."""
+    return shifts.lead_lag(t.readings(spark, data_dir))
+
+
 @job
 def congestion_change_points(spark, data_dir, start: dt.datetime = SERIES_START, end: dt.datetime = SERIES_END):
     """When each zone's congestion level shifted for good, and how clear the shift is."""

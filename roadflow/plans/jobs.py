@@ -22,10 +22,11 @@ from roadflow.operators.sketches import speed_sketches, weekly_percentiles
 from roadflow.plans import tables as t
 from roadflow.plans.tables import job
 from roadflow.schemas import KPI_COLUMNS, KPIS, READINGS
-from roadflow.session import ensure_checkpoint_dir, run_dir
+from roadflow.session import ensure_checkpoint_dir, run_dir, use_utc
 from roadflow.sinks.files import read_alerts_csv, read_report_csv, write_alerts_csv, write_report_csv
 from roadflow.sinks.jdbc import CONNECTIONS, read_jdbc, write_jdbc
 from roadflow.sinks.keyed import encode_keyed, publish_keyed
+from roadflow.sinks.raw_zone import compact_lines, compaction_report
 from roadflow.sinks.tables import read_if_exists, replace_table, store, upsert_partitions
 from roadflow.sources.catalog import register_files
 from roadflow.sources.lines import parse_lines
@@ -287,6 +288,20 @@ def scan_json_readings(spark, data_dir):
     return scan_lines_into(t.lines(spark, data_dir), f"{run_dir(spark, 'scan')}/quarantine")
 
 
+@job
+def compact_raw_zone(spark, data_dir):
+    """Turn the lines of many small landed files into a typed raw table with few files for each landing date.
+
+    Returns what a new session finds in the table for each date.
+    """
+    table, quarantine = _name("raw_readings"), _name("rejected_lines")
+    base = run_dir(spark, "raw-zone")
+    compact_lines(t.lines(spark, data_dir), f"{base}/lines", table, quarantine).write.parquet(f"{base}/dates")
+    fresh = spark.newSession()
+    use_utc(fresh)
+    return compaction_report(fresh.read.parquet(f"{base}/dates"), table, quarantine)
+
+
 def curate_into(readings: DataFrame, curated_table: str, quarantine_table: str, path: str) -> DataFrame:
     """Write the curated table, and distinct readings without an event time, unchanged, to a quarantine table.
 

@@ -78,6 +78,15 @@ def with_variant(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_v", _variant(F.col("line"))).withColumn("_is_object", is_object(F.col("_v")))
 
 
+def typed_fields() -> list[Column]:
+    """The reading's fields from the parsed line, each null where its JSON type does not fit."""
+    v = F.col("_v")
+    return [
+        _typed_field(v, f.name, f.dataType.simpleString()).cast(f.dataType).alias(f.name)
+        for f in READING_FIELDS
+    ]
+
+
 def typed_readings(parsed: DataFrame) -> DataFrame:
     """Typed reading rows from lines that are JSON objects.
 
@@ -86,12 +95,7 @@ def typed_readings(parsed: DataFrame) -> DataFrame:
     double field is read as that number.  Extra keys are ignored, and
     strings are decoded but never trimmed or normalized.
     """
-    v = F.col("_v")
-    fields = [
-        _typed_field(v, f.name, f.dataType.simpleString()).cast(f.dataType).alias(f.name)
-        for f in READING_FIELDS
-    ]
-    return parsed.where(F.col("_is_object")).select(*[F.col(c) for c in LINE_META], *fields)
+    return parsed.where(F.col("_is_object")).select(*[F.col(c) for c in LINE_META], *typed_fields())
 
 
 def signs_of_life(lines: DataFrame) -> DataFrame:
