@@ -8,7 +8,7 @@ map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.measures import INDEX_SCALE, exact_mean, scaled
@@ -127,6 +127,11 @@ def zone_mismatch(readings: DataFrame, camera_zones: DataFrame) -> DataFrame:
     )
 
 
+def cell_number(coordinate: str, per_degree: int = 100) -> Column:
+    """Which grid cell a coordinate lies in, counted from 0 degrees, by the six decimals as written."""
+    return F.floor(F.col(coordinate).cast("decimal(16,6)") * F.lit(per_degree))
+
+
 def geo_grid(readings: DataFrame, positions: DataFrame, cell_degrees: float = 0.01) -> DataFrame:
     """Readings and mean congestion per grid cell, placing each reading at its camera's position.
 
@@ -141,7 +146,7 @@ def geo_grid(readings: DataFrame, positions: DataFrame, cell_degrees: float = 0.
     per = round(1 / cell_degrees)
 
     def cell(c):
-        return (F.floor(F.col(c).cast("decimal(16,6)") * F.lit(per)) / F.lit(per)).cast("double")
+        return (cell_number(c, per) / F.lit(per)).cast("double")
 
     placed = per_camera.join(positions, on="camera_id", how="inner")
     agg = placed.groupBy(cell("latitude").alias("cell_lat"), cell("longitude").alias("cell_lon")).agg(

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import asof, curation, neighbours, regression, shifts
+from roadflow.operators import asof, clusters, curation, neighbours, regression, shifts
 from roadflow.operators import cameras as cam_ops
 from roadflow.operators import forecast as fc
 from roadflow.operators import incidents
@@ -450,6 +450,12 @@ def fill_camera_outages(spark, data_dir, start: dt.datetime = SERIES_START, end:
     return neighbours.fill_outages(t.readings(spark, data_dir), camera_positions(t.cameras(spark, data_dir)), start, end)
 
 
+@job
+def congestion_clusters(spark, data_dir):
+    """Traffic jams as they spread over the map: touching congested places in the same or following hours as one jam."""
+    return clusters.traffic_jams(t.readings(spark, data_dir), camera_positions(t.cameras(spark, data_dir)))
+
+
 @job
 def zone_lead_lag(spark, data_dir):
     """For each two zones, which one's unusual congestion comes first and by how many minutes."""
