@@ -1,6 +1,10 @@
 """Classifiers, fingerprints and vector search."""
 
+import re
+from collections import Counter
+
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from roadflow.llm import linear, order_minhash, quality, topk, toxicity
@@ -60,6 +64,41 @@ def test_fingerprints_follow_edits(spark, docs, no_docs):
     assert order_minhash.edit_fingerprints(no_docs).count() == 0
 
 
+def plain_fingerprint(text: str) -> set[int]:
+    """Order MinHash by its definition: per bin, the two least numbered word pairs, hashed in text order."""
+    def hashed(*values) -> int:
+        seed = 42
+        for v in values:
+            seed = xxhash.xxh64_intdigest(v.encode() if isinstance(v, str) else v, seed)
+        return seed
+
+    def top(h: int) -> bytes:  # the 40 high bits, as the signed number that stands for a k-mer
+        return ((h - (h >> 63 << 64)) >> 24).to_bytes(8, "little", signed=True)
+
+    words, seen, pairs = re.split(r"[\x20\x09-\x0D]+", text), Counter(), []
+    for place in range(max(1, len(words) - 1)):
+        kmer = top(hashed(*words[place:place + 2]))
+        pairs.append((hashed(kmer, seen[kmer].to_bytes(4, "little")) & ~(1 << 57), place))
+        seen[kmer] += 1
+    sketches = set()
+    for b in range(order_minhash.BINS):
+        dealt = sorted((h >> 24, place, h) for h, place in pairs if h >> 58 == b)[:2]
+        if len(dealt) < 2:
+            drawn = [(hashed(top(h), b.to_bytes(8, "little")) >> 7 | b << 58 | 1 << 57, place) for h, place in pairs if h >> 58 != b]
+            dealt = (dealt + sorted((h >> 24, place, h) for h, place in drawn))[:2]
+        in_order = [top(h) for _, _, h in sorted(dealt, key=lambda d: d[1])]
+        sketches.add(b << 24 | hashed(*in_order) & 0xFFFFFF)
+    return sketches
+
+
+def test_fingerprints_equal_their_definition(spark):
+    rng = np.random.default_rng(5)
+    texts = ["", "one", " two words ", "a a a a a", *(" ".join(rng.choice(list("abcdefghijklmnop"), n)) for n in (3, 17, 90, 700)),
+             " ".join(f"é{i}" for i in range(300))]
+    found = order_minhash.with_fingerprint(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "print").collect()
+    assert len(found) == len(texts) and all(set(r.print) == plain_fingerprint(r.text) for r in found)
+
+
 def test_moved_halves_show_in_short_texts(spark):
     rows = [(n, " ".join(f"w{k}x{i}" for i in range(n)), " ".join(f"w{k}x{i}" for i in [*range(n // 2, n), *range(n // 2)]))
             for n in (20, 40, 80) for k in range(40)]
