@@ -1,6 +1,6 @@
 """Exact decimal means.
 
-Speeds carry one decimal and congestion indexes two.  Summing the doubles
+Speeds and congestion indexes carry few decimals; up to four count.  Summing the doubles
 makes the mean depend on summation order, and a last-bit error flips a
 strict threshold.  Summing the values as scaled integers is exact and
 order-free, so partial aggregates can be combined in any order (map-side,
@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPEED_SCALE = 10
-INDEX_SCALE = 100
+# Four decimals leave room for the speeds of a trillion readings in one sum.
+SPEED_SCALE = 10_000
+INDEX_SCALE = 10_000
 
 
 def scaled(value: str | Column, scale: int) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadflow.functions.measures import scaled
+from roadflow.functions.measures import INDEX_SCALE, scaled
 
 # Labels a camera reading can carry.
 STATUSES = ["NORMAL", "BUSY", "CRITICAL"]
@@ -22,11 +22,11 @@ def classify_status(
     index: str | Column,
     critical_above: float = READING_CRITICAL_ABOVE,
     busy_above: float = READING_BUSY_ABOVE,
-    scale: int = 100,
+    scale: int = INDEX_SCALE,
 ) -> Column:
     """CRITICAL / BUSY / NORMAL from one congestion index, null for a null index.
 
-    The comparison is made on the index as the two-decimal number it prints
+    The comparison is made on the index as the decimal number it prints
     as (scaled to an integer), so 0.85 is BUSY and 0.60 is NORMAL even where
     binary floating point would land a hair above the threshold.
     """
@@ -41,7 +41,7 @@ def classify_status(
 
 
 def window_flag(index_sum: Column, index_count: Column, threshold: float = WINDOW_CRITICAL_ABOVE,
-                scale: int = 100) -> Column:
+                scale: int = INDEX_SCALE) -> Column:
     """CRITICAL when the exact mean of a window's indexes exceeds ``threshold``.
 
     ``index_sum`` is the sum of the scaled indexes and ``index_count`` their

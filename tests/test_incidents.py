@@ -58,6 +58,16 @@ def test_peers_count_once(spark):
     assert got == {"CAM1": (1, 0.9, 0.3), "CAM2": (1, 0.2, 0.65), "CAM3": (1, 0.4, 0.55)}
 
 
+def test_finer_decimals_count(spark):
+    early, late = dt.datetime(2025, 1, 1, 11), dt.datetime(2025, 1, 1, 13)
+    readings = frame(spark, [("CAM1", "2025-01-01 10:00:00", "A", 0, 30.04, 0.704, None, early), ("CAM1", "2025-01-01 10:01:00", "A", 0, 30.0, 0.701, None, late),
+                             ("CAM1", "2025-01-01 10:00:00", "B", 0, 30.0, 0.7004, None, early)])
+    (row,) = kpi_changes(readings, dt.datetime(2025, 1, 1, 12)).collect()
+    assert (row.zone, row.change, row.critical_flag) == ("A", "update", "CRITICAL")
+    assert (row.avg_speed, row.rolling_congestion_index) == pytest.approx((30.02, 0.7025), abs=1e-12)
+    assert {r.zone: r.critical_flag for r in zone_kpis(readings).collect()} == {"A": "CRITICAL", "B": "CRITICAL"}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_change_feed_turns_the_old_table_into_the_new(spark, folder):
     readings, cutoff = t.readings(spark, data_dir(folder)), dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
