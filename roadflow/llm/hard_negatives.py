@@ -14,6 +14,7 @@ from roadflow.llm.topk import products
 
 ROWS = 256  # vectors in a block, and anchors that ask together
 _PAGE = 9  # 2^9 zone maps are looked at in one go
+_READ = 32  # blocks that a copy of a chunk meets, at least
 _NONE = np.iinfo(np.int64).min + 1
 CURVED = "id long, label long, width int, at long, vector binary, anchor boolean"
 BLOCKS = "block long, label long, width int, ids binary, vectors binary, lows binary, highs binary, anchors binary"
@@ -180,11 +181,23 @@ def pack_anchors(anchors: DataFrame) -> DataFrame:
     return anchors.repartitionByRange("at", "id").sortWithinPartitions("at", "id").mapInPandas(chunks, CHUNKS)
 
 
+def slots_for(blocks: DataFrame, each: int) -> int:
+    """Into how many slots to deal the blocks: with ``each`` or more in a slot, and no more slots than shuffle partitions.
+
+    A chunk of anchors is copied to every slot, so there should be few.
+    """
+    return max(1, min(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count() // each))
+
+
 def blocks_to_read(chunks: DataFrame, blocks: DataFrame, same: bool) -> DataFrame:
-    """``chunk, block`` wherever the zone map of a block allows a row for a window of the chunk.  Reads zone maps only."""
+    """``chunk, block`` wherever the zone map of a block allows a row for a window of the chunk.  Reads zone maps only.
+
+    Chunks are much larger than their files, and copied to all slots.  They are
+    merged with the zone maps, since a broadcast would gather all copies in one place.
+    """
     zone = F.struct("block", "label", "lows", "highs")
     pages = blocks.groupBy("width", F.shiftright("block", _PAGE).alias("page")).agg(F.collect_list(zone).alias("zones"))
-    slots = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = slots_for(blocks, 1 << _PAGE)
     pages = pages.withColumn("slot", F.pmod(F.hash("page"), F.lit(slots)))
     asking = chunks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
 
@@ -196,7 +209,7 @@ def blocks_to_read(chunks: DataFrame, blocks: DataFrame, same: bool) -> DataFram
                 found = numbers[reached(_anchors(row), labels, lows, highs, same).any(axis=0)]
                 yield pd.DataFrame({"chunk": row.chunk, "block": found})
 
-    return asking.join(pages, ["slot", "width"]).drop("slot", "page").mapInPandas(choose, "chunk long, block long")
+    return asking.hint("merge").join(pages, ["slot", "width"]).drop("slot", "page").mapInPandas(choose, "chunk long, block long")
 
 
 def keep_best(best: tuple[np.ndarray, np.ndarray], scores: np.ndarray, ids: np.ndarray) -> None:
@@ -215,10 +228,10 @@ def search(chunks: DataFrame, blocks: DataFrame, same: bool, k: int) -> DataFram
     Blocks are dealt into slots, and a chunk of anchors goes to each slot that
     holds a block for it.  There the best entries are kept while blocks pass.
     """
-    slots = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = slots_for(blocks, _READ)
     slot = F.pmod(F.hash("block"), F.lit(slots)).alias("slot")
     wanted = blocks_to_read(chunks, blocks, same).groupBy("chunk", slot).agg(F.collect_set("block").alias("wanted"))
-    asking = chunks.join(wanted, "chunk").drop("width")
+    asking = chunks.hint("merge").join(wanted, "chunk").drop("width")
     held = blocks.select(slot, "block", F.col("label").alias("b_label"), *(F.col(c).alias(f"b_{c}") for c in ("ids", "vectors", "lows", "highs")))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -251,7 +264,7 @@ def search(chunks: DataFrame, blocks: DataFrame, same: bool, k: int) -> DataFram
         if chunk is not None:
             yield entries()
 
-    met = asking.join(held, "slot").where(F.array_contains("wanted", F.col("block"))).drop("wanted", "slot", "block")
+    met = asking.hint("merge").join(held, "slot").where(F.array_contains("wanted", F.col("block"))).drop("wanted", "slot", "block")
     order = Window.partitionBy("anchor_id", "part").orderBy(F.desc("score"), "vec_id")
     return met.mapInPandas(find, ENTRIES).distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
@@ -298,9 +311,9 @@ def hard_negatives(
 
     bounds = near.select("id", F.struct("rank", (-percent(-low)).alias("floor"), percent(high).alias("ceiling")).alias("bound"))
     bounds = bounds.groupBy("id").agg(F.sort_array(F.collect_list("bound")).alias("bounds"))
-    asking = anchors.join(bounds, "id").select("*", F.col("bounds.floor").alias("floors"), F.col("bounds.ceiling").alias("ceilings"))
+    asking = anchors.hint("merge").join(bounds, "id").select("*", F.col("bounds.floor").alias("floors"), F.col("bounds.ceiling").alias("ceilings"))
     found = search(materialize(pack_anchors(asking), "anchor-chunks"), blocks, same=False, k=negatives)
     found = found.select(F.col("anchor_id").alias("id"), (F.col("part") + 1).alias("positive"), F.col("rank").alias("nth"),
                          F.col("vec_id").alias("negative_id"), F.col("score").alias("negative_score"))
-    return found.join(near.withColumnRenamed("rank", "positive"), ["id", "positive"]).select(
+    return found.hint("merge").join(near.withColumnRenamed("rank", "positive"), ["id", "positive"]).select(
         F.col("id").alias("anchor_id"), "positive_id", F.col("nth").alias("rank"), "negative_id", "positive_score", "negative_score")

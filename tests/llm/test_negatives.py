@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from roadflow.llm import hard_negatives as hn
+from roadflow.llm.common import materialize
 
 
 def brute_force(rows, positives, negatives, low, high):
@@ -51,6 +52,15 @@ def test_few_blocks_are_read_where_vectors_are_clustered(spark):
     assert 0 < pairs < blocks.count() / 4
 
 
+def test_anchors_and_blocks_are_never_broadcast(spark, capsys):
+    df = spark.createDataFrame([(i, list(v), lab, i % 100 == 0) for i, v, lab in clustered(2)], "id long, vector array<double>, label long, anchor boolean")
+    blocks = materialize(hn.write_blocks(hn.place_on_curve(df, 256.0)), "vector-blocks")
+    asking = hn.read_anchors(blocks, 5).selectExpr("*", "array(cutoff) floors", "array(9223372036854775807) ceilings")
+    hn.search(materialize(hn.pack_anchors(asking), "anchor-chunks"), blocks, same=True, k=5).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_neighbours_on_the_curve_are_neighbours_in_space():
     points = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     walk = points[np.argsort(hn.hilbert(points, 3))]
