@@ -14,7 +14,9 @@ from roadflow.sinks.tables import store
 from roadflow.sources.readings import with_event_time
 
 EARTH_RADIUS_M = 6_371_000
-_FIRST_CELL_M = 500.0
+_FINEST_M = 0.25  # width of the smallest cubes; it doubles from level to level
+_WIDEST = 25  # the level whose cubes are wider than the globe's radius, so that adjacent ones hold everything
+_SPOTS_IN_TASK = 2000
 
 
 def great_circle(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
@@ -30,53 +32,60 @@ def nearest_cameras(positions: DataFrame, k: int = 5) -> DataFrame:
     Returns ``camera_id, rank`` (from 1), ``neighbour_id, distance_m``; ties go
     to the smaller id.
 
-    Positions lie in cubes around the globe, and each looks into its own and
-    the adjacent cubes.  All cameras within one cube's width are then known, so
-    a position that has found enough of them is done; the others look again
-    with cubes twice as wide.  A crowded place offers only the ``k + 1`` first
-    ids of each position, and no list of all pairs ever exists.
+    Positions lie in cubes around the globe.  Each looks into its own and the
+    adjacent cubes, of a width that suits how crowded its surroundings are, so
+    the comparisons grow with the number of cameras however close they stand.
+    A position offers only its ``k + 1`` first ids.
     """
     spots = positions.groupBy("latitude", "longitude").agg(F.slice(F.sort_array(F.collect_set("camera_id")), 1, k + 1).alias("ids"))
     a, b = F.radians("latitude"), F.radians("longitude")
     spots = store(spots.select("*", (F.cos(a) * F.cos(b)).alias("x"), (F.cos(a) * F.sin(b)).alias("y"), F.sin(a).alias("z")), "camera-spots")
-    asking = spots.select("latitude", "longitude", "x", "y", "z")
-    total = spots.agg(F.sum(F.size("ids"))).first()[0] or 0
-    width, found = _FIRST_CELL_M, []
-    while total:
-        everything = width > 2 * EARTH_RADIUS_M
-        near = store(_look_around(asking, spots, k, width), "near-cameras")
-        done = near.where(F.lit(everything) | (F.size("near") > k) & (F.element_at("near", -1)["distance_m"] < 0.999 * width))
-        found.append(done)
-        if everything:
-            break
-        asking = store(asking.join(done, ["latitude", "longitude"], "left_anti"), "cameras-to-place")
-        if asking.isEmpty():
-            break
-        width *= 4
-    if not found:
-        return positions.select("camera_id", F.lit(0).alias("rank"), F.col("camera_id").alias("neighbour_id"), F.lit(0.0).alias("distance_m")).where("false")
-    placed = found[0]
-    for more in found[1:]:
-        placed = placed.unionByName(more)
+    distance = great_circle(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
+    met = _surroundings(spots, k).select("latitude", "longitude", distance.alias("distance_m"), F.explode("ids").alias("id"))
+    order = Window.partitionBy("latitude", "longitude").orderBy("distance_m", "id")
+    best = met.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
+    placed = best.groupBy("latitude", "longitude").agg(F.sort_array(F.collect_list(F.struct("distance_m", "id"))).alias("near"))
     others = F.slice(F.filter("near", lambda n: n["id"] != F.col("camera_id")), 1, k)
     pairs = positions.join(placed, ["latitude", "longitude"]).select("camera_id", F.posexplode(others).alias("at", "other"))
     return pairs.select("camera_id", (F.col("at") + 1).alias("rank"), F.col("other.id").alias("neighbour_id"), "other.distance_m")
 
 
-def _look_around(asking: DataFrame, spots: DataFrame, k: int, width: float) -> DataFrame:
-    """``near``: for each asking position the ``k + 1`` nearest cameras in its own and the adjacent cubes, its own among them."""
-    def cube(c: str) -> Column:
-        return F.floor(F.col(c) * EARTH_RADIUS_M / width)
+def _width(level: Column) -> Column:
+    return _FINEST_M * F.pow(F.lit(2.0), level)
+
+
+def _cube(level: Column) -> Column:
+    """The cube of a level that holds the position ``x, y, z``; a cube of one level consists of eight of the level below."""
+    return F.array(*(F.floor(F.col(c) * EARTH_RADIUS_M / _width(level)) for c in "xyz"))
+
 
+def _surroundings(spots: DataFrame, k: int) -> DataFrame:
+    """Each position beside the positions (``lat, lon, ids``) among which its ``k`` nearest other cameras are.
+
+    If a cube holds more than ``k`` cameras, the nearest of each are within its
+    diagonal, which is shorter than two widths.  So a position looks around in
+    cubes twice as wide as its smallest one with that many.
+    """
+    parts = spots.count() // _SPOTS_IN_TASK + 1  # set here, since the rows multiply only after the shuffle
+    levels = F.explode(F.sequence(F.lit(0), F.lit(_WIDEST - 1))).alias("level")
+    own = spots.repartition(parts, "latitude", "longitude").select("latitude", "longitude", "x", "y", "z", F.size("ids").alias("n"), levels)
+    own = own.select("latitude", "longitude", "level", "n", _cube(F.col("level")).alias("cube"))
+    held = own.groupBy("level", "cube").agg(F.sum("n").alias("held"))
+    too_few = own.hint("merge").join(held, ["level", "cube"]).groupBy("latitude", "longitude").agg(F.count_if(F.col("held") <= k).alias("too_few"))
+    level = F.least(F.col("too_few") + 1, F.lit(_WIDEST)).cast("int").alias("level")
+    asking = store(spots.drop("ids").join(too_few, ["latitude", "longitude"]).select("latitude", "longitude", "x", "y", "z", level), "camera-surroundings")
+
+    used = [r.level for r in asking.select("level").distinct().collect()]
     steps = F.array(*(F.array(*map(F.lit, (i, j, h))) for i in (-1, 0, 1) for j in (-1, 0, 1) for h in (-1, 0, 1)))
-    cells = spots.select(F.array(*map(cube, "xyz")).alias("cube"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "ids")
-    looking = asking.select("latitude", "longitude", F.explode(steps).alias("step"), F.array(*map(cube, "xyz")).alias("own"))
-    looking = looking.select("latitude", "longitude", F.zip_with("own", "step", lambda c, s: c + s).alias("cube"))
-    distance = great_circle(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
-    met = looking.join(cells, "cube").select("latitude", "longitude", distance.alias("distance_m"), F.explode("ids").alias("id"))
-    order = Window.partitionBy("latitude", "longitude").orderBy("distance_m", "id")
-    best = met.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
-    return best.groupBy("latitude", "longitude").agg(F.sort_array(F.collect_list(F.struct("distance_m", "id"))).alias("near"))
+    looking = asking.select("*", _cube(F.col("level")).alias("own"), F.explode(steps).alias("step"))
+    looking = looking.withColumn("cube", F.zip_with("own", "step", lambda c, s: c + s)).drop("own", "step")
+    cells = spots.select("*", F.explode(F.array(*map(F.lit, used)).cast("array<int>")).alias("level")).select(
+        "level", _cube(F.col("level")).alias("cube"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "ids",
+        *(F.col(c).alias(f"other_{c}") for c in "xyz"))
+    met = looking.repartition(parts, "level", "cube").join(cells.repartition(parts, "level", "cube"), ["level", "cube"])
+    gap = EARTH_RADIUS_M * F.sqrt(sum(F.pow(F.col(c) - F.col(f"other_{c}"), 2) for c in "xyz"))
+    # Half a diagonal of the wider cubes, and some centimetres for distances that are equal when rounded.
+    return met.where((F.col("level") == _WIDEST) | (gap < 0.8661 * _width(F.col("level")) + 0.03))
 
 
 def fill_outages(readings: DataFrame, positions: DataFrame, start: dt.datetime, end: dt.datetime, k: int = 5) -> DataFrame:
